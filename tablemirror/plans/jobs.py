@@ -25,6 +25,7 @@ from tablemirror.operators.conform import (
 )
 from tablemirror.operators.control import (
     cadence_table_lists,
+    flagged_table_names,
     control_validation as control_problems,
     effective_schedule as schedule_rows,
     source_table_keys,
@@ -33,6 +34,8 @@ from tablemirror.operators.joins import bounded_broadcast
 from tablemirror.operators.history import distinct_rows, latest_by, latest_version
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
 from tablemirror.plans import student as stu
+from tablemirror.streaming import incremental as inc
+from tablemirror.streaming import replicas
 from tablemirror.plans.replication import Dictionary, Replicator
 from tablemirror.session import new_run_folder
 from tablemirror.sources.catalog import SOURCE_TABLES, SourceCatalog, read_steering
@@ -512,3 +515,44 @@ def nightly_student_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     key = cols.student["key"]
     out = written.select(F.col(quoted(key)).alias("STD_OID"), *[F.col(quoted(n)) for n, _ in stu.STUDENT_SLOTS])
     return with_safe_names(out)
+
+
+# -- streams --------------------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, ReplicaStore]:
+    folder = new_run_folder(spark, label)
+    return folder, ReplicaStore(spark, f"{folder}/store")
+
+
+def enrollment_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enrolment table read as a stream and upserted into a replica keyed by id."""
+    folder, store = _stream_folders(spark, "enrollment-upsert")
+    stream = _catalog(spark, source_dir).read_stream("student_enrollment")
+    inc.upsert_latest_versions(stream, store, "student_enrollment", "ENR_OID", "ENR_LAST_MODIFIED", f"{folder}/checkpoints/upsert")
+    return inc.read_latest_versions(store, "student_enrollment", "ENR_OID", "ENR_LAST_MODIFIED")
+
+
+def enrollment_stream_arrival_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students' arrival status kept current while enrolment rows stream in."""
+    folder, store = _stream_folders(spark, "arrival-stream")
+    stream = _catalog(spark, source_dir).read_stream("student_enrollment")
+    inc.collect_arrival_candidates(stream, store, f"{folder}/checkpoints/arrival", PARAMS)
+    return inc.arrival_status(_read(spark, source_dir, "student"), store, PARAMS)
+
+
+def membership_stream_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Isidore flag kept current while membership rows stream in."""
+    folder, store = _stream_folders(spark, "membership-stream")
+    stream = _catalog(spark, source_dir).read_stream("student_school")
+    inc.collect_flagged_members(stream, _read(spark, source_dir, "school"), store, f"{folder}/checkpoints/flag", PARAMS)
+    return inc.membership_flag(_read(spark, source_dir, "student"), store)
+
+
+def hourly_stream_replication(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hourly replicas kept current from streams of the hourly tables."""
+    folder = new_run_folder(spark, "hourly-stream")
+    rep = Replicator(_catalog(spark, source_dir), Dictionary.read(spark, source_dir), ReplicaStore(spark, f"{folder}/store"))
+    tables = rep.catalog.require(flagged_table_names(_control(spark, source_dir), "hourly"))
+    replicas.stream_replicas(rep, tables, f"{folder}/replicas", f"{folder}/checkpoints")
+    return replicas.replica_manifest(spark, f"{folder}/replicas", tables)
