@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemirror.functions.text import ci_key, quoted
+from tablemirror.operators.frames import small_frame
 
 
 def cadence_columns(control: DataFrame) -> list[str]:
@@ -55,7 +56,7 @@ def cadence_table_lists(control: DataFrame) -> DataFrame:
 
 
 def source_table_keys(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame([(n, n.rstrip(" ").lower()) for n in names], "source_table string, _src_key string")
+    return small_frame(spark, [(n, n.rstrip(" ").lower()) for n in names], "source_table string, _src_key string")
 
 
 def effective_schedule(control: DataFrame, sources: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemirror.functions.text import ci_key, clean_label, clean_label_text
+from tablemirror.operators.frames import small_frame
 
 RESOLVED_COLUMNS = [
     "table_name", "TBL_DATABASE_NAME", "TBL_OID", "FLD_OID", "FLD_DATABASE_NAME",
@@ -33,7 +34,7 @@ class DictionaryError(ValueError):
 
 def source_names_frame(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """The source tables' names as a one-column frame, keyed the way names compare."""
-    return spark.createDataFrame([(n,) for n in names], "table_name string")
+    return small_frame(spark, [(n,) for n in names], "table_name string")
 
 
 def is_active(system: Column, enabled: Column) -> Column:
@@ -185,7 +186,7 @@ NAME_MAP_SCHEMA = "table_name string, column_name string, position int, kept boo
 def dictionary_name_map(spark: SparkSession, plans: dict[str, list[ColumnRule]]) -> DataFrame:
     """Per source column: whether the replica keeps it and under which name."""
     rows = [row for table, rules in plans.items() for row in name_map_rows(table, rules)]
-    return spark.createDataFrame(rows, NAME_MAP_SCHEMA)
+    return small_frame(spark, rows, NAME_MAP_SCHEMA)
 
 
 def dictionary_validation(

@@ -30,6 +30,7 @@ from tablemirror.operators.control import (
     effective_schedule as schedule_rows,
     source_table_keys,
 )
+from tablemirror.operators.frames import small_frame
 from tablemirror.operators.joins import bounded_broadcast
 from tablemirror.operators.history import distinct_rows, latest_by, latest_version
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
@@ -191,7 +192,7 @@ def collation_candidates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source table, the columns the collation step would change."""
     cat = _catalog(spark, source_dir)
     rows = [row for name in cat.names for row in collation_candidates(name, cat.read(name).schema)]
-    return spark.createDataFrame(rows, "table_name string, column_name string, position int")
+    return small_frame(spark, rows, "table_name string, column_name string, position int")
 
 
 def replica_conform(spark: SparkSession, source_dir: str, table: str = "student") -> DataFrame:
@@ -210,7 +211,8 @@ def dictionary_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dictionary problems that would break or silently change a load."""
     cat = _catalog(spark, source_dir)
     d = _dictionary(spark, source_dir)
-    columns = spark.createDataFrame(
+    columns = small_frame(
+        spark,
         [(name, f.name) for name in cat.names for f in cat.read(name).schema.fields],
         "table_name string, column_name string",
     )
@@ -462,35 +464,35 @@ def _binary_rows(df: DataFrame, side: int) -> DataFrame:
 def round_trip_check(replicator: Replicator, tables: list[str]) -> DataFrame:
     """Compare each replica with the conformed copy of its source as multisets of rows.
 
-    Rows are compared with binary text comparison (collations removed), grouped on all
-    columns with a +1/-1 tag per side; ``missing_rows`` and ``extra_rows`` count the
-    surplus on each side with multiplicity.
+    Per table, one aggregation: both sides' rows, with text compared exactly (collations
+    removed) and a side tag, are grouped on all columns; ``missing_rows`` and ``extra_rows``
+    are the surplus counts of each side, with multiplicity. When the schemas differ no row
+    can be equal, so every row counts as missing and extra.
     """
-    spark = replicator.spark
     parts = []
     for t in tables:
         src = replicator.conformed(t)
         rep = replicator.store.read(t)
         schema_equal = [(f.name, f.dataType) for f in src.schema.fields] == [(f.name, f.dataType) for f in rep.schema.fields]
-        cols = src.columns
         if schema_equal:
             both = _binary_rows(src, 1).unionByName(_binary_rows(rep, -1))
-            counts = both.groupBy(*[f"c{i}" for i in range(len(cols))]).agg(
-                F.sum(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_s"),
-                F.sum(F.when(F.col("_side") == -1, 1).otherwise(0)).alias("_r"),
-            )
-            diff = counts.agg(
-                F.sum(F.greatest(F.col("_s") - F.col("_r"), F.lit(0))).cast("long").alias("missing_rows"),
-                F.sum(F.greatest(F.col("_r") - F.col("_s"), F.lit(0))).cast("long").alias("extra_rows"),
+            grouped = both.groupBy(*[c for c in both.columns if c != "_side"]).agg(
+                F.sum((F.col("_side") == 1).cast("long")).alias("_s"),
+                F.sum((F.col("_side") == -1).cast("long")).alias("_r"),
             )
+            missing = F.sum(F.greatest(F.col("_s") - F.col("_r"), F.lit(0)))
+            extra = F.sum(F.greatest(F.col("_r") - F.col("_s"), F.lit(0)))
         else:
-            diff = spark.createDataFrame([(None, None)], "missing_rows bigint, extra_rows bigint")
-        sizes = src.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(rep.agg(F.count(F.lit(1)).alias("replica_rows")))
-        part = sizes.crossJoin(diff).select(
-            F.lit(t).alias("table_name"), "source_rows", "replica_rows",
-            F.coalesce("missing_rows", F.lit(0)).alias("missing_rows"), F.coalesce("extra_rows", F.lit(0)).alias("extra_rows"),
-            F.lit(schema_equal).alias("schema_equal"),
-        )
+            grouped = src.select(F.lit(1).cast("long").alias("_s"), F.lit(0).cast("long").alias("_r")).unionByName(
+                rep.select(F.lit(0).cast("long").alias("_s"), F.lit(1).cast("long").alias("_r"))
+            )
+            missing, extra = F.sum("_s"), F.sum("_r")
+        part = grouped.agg(
+            F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("source_rows"),
+            F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("replica_rows"),
+            F.coalesce(missing, F.lit(0)).cast("long").alias("missing_rows"),
+            F.coalesce(extra, F.lit(0)).cast("long").alias("extra_rows"),
+        ).select(F.lit(t).alias("table_name"), "source_rows", "replica_rows", "missing_rows", "extra_rows", F.lit(schema_equal).alias("schema_equal"))
         parts.append(part)
     out = parts[0]
     for p in parts[1:]:

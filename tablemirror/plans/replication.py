@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablemirror.functions.text import quoted
 from tablemirror.operators.conform import apply_rules
 from tablemirror.operators.control import flagged_table_names
+from tablemirror.operators.frames import small_frame
 from tablemirror.operators.dictionary import (
     ColumnRule,
     collect_fields,
@@ -126,7 +127,7 @@ class Replicator:
                 )
             )
         if not parts:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+            return small_frame(self.spark, [], MANIFEST_SCHEMA)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from tablemirror.functions.text import ci_equals, plain, quoted
 from tablemirror.operators.conform import extend_snapshot
 from tablemirror.operators.enrich import (
+    DuplicateKeyError,
     Lookup,
     flag_active_interval,
-    require_unique,
     update_from_history,
     update_from_lookup,
 )
-from tablemirror.operators.joins import bounded_broadcast
+from tablemirror.operators.joins import bounded_broadcast, broadcast_if, fits_broadcast
 
 # The enrichment slots of the student snapshot, with their types, in order. The names are
 # those of the board's reporting view and are kept as written (spaces and '?' included).
@@ -143,11 +143,12 @@ def _narrow(snapshot: DataFrame, cols: StudentColumns) -> DataFrame:
     return snapshot.select(*[F.col(quoted(k)) for k in dict.fromkeys(keys)], *[F.col(quoted(n)) for n in UPDATED_SLOTS])
 
 
-def lookup_update(narrow: DataFrame, person: DataFrame, school: DataFrame, cols: StudentColumns) -> DataFrame:
+def lookup_update(narrow: DataFrame, person: DataFrame, school: DataFrame, cols: StudentColumns, small_school: bool | None = None) -> DataFrame:
     """Step 1: the ten person and school columns, all or nothing."""
     p, k, s = cols.person, cols.school, cols.student
     person_side = person.select(*[F.col(quoted(c)).alias(role) for role, c in p.items()])
-    school_side = bounded_broadcast(school.select(F.col(quoted(k["key"])).alias("key"), F.col(quoted(k["code"])).alias("code")))
+    school_side = school.select(F.col(quoted(k["key"])).alias("key"), F.col(quoted(k["code"])).alias("code"))
+    school_side = broadcast_if(school_side, fits_broadcast(school) if small_school is None else small_school)
     assignments = dict(LOOKUP_ASSIGNMENTS)
     return update_from_lookup(
         narrow,
@@ -156,14 +157,22 @@ def lookup_update(narrow: DataFrame, person: DataFrame, school: DataFrame, cols:
     )
 
 
-def membership_flag(narrow: DataFrame, memberships: DataFrame, school: DataFrame, cols: StudentColumns, params: EnrichmentParams) -> DataFrame:
+def membership_flag(
+    narrow: DataFrame,
+    memberships: DataFrame,
+    school: DataFrame,
+    cols: StudentColumns,
+    params: EnrichmentParams,
+    small_school: bool | None = None,
+) -> DataFrame:
     """Step 2: flag students with an arrived membership covering ``as_of`` at a matching school."""
     m, k = cols.student_school, cols.school
     schools = school.where(F.lower(plain(k["name"])).contains(params.school_name_contains.lower())).select(
         F.col(quoted(k["key"])).alias("_skl")
     )
+    schools = broadcast_if(schools, fits_broadcast(school) if small_school is None else small_school)
     qualifying = memberships.where(ci_equals(m["status"], params.member_status)).join(
-        bounded_broadcast(schools), F.col(quoted(m["school"])) == F.col("_skl"), "left_semi"
+        schools, F.col(quoted(m["school"])) == F.col("_skl"), "left_semi"
     )
     return flag_active_interval(narrow, qualifying, cols.student["key"], m["student"], m["start"], m["end"], params.as_of, "Isidore")
 
@@ -184,9 +193,23 @@ def arrival_update(narrow: DataFrame, enrollments: DataFrame, cols: StudentColum
 
 
 def check_lookup_keys(person: DataFrame, school: DataFrame, cols: StudentColumns) -> None:
-    """The lookup update is undefined for repeated ids: fail before anything is written."""
-    require_unique(person, cols.person["key"], "person")
-    require_unique(school, cols.school["key"], "school")
+    """The lookup update is undefined for repeated ids: fail before anything is written.
+
+    One job over the two key columns only, with map-side partial counts.
+    """
+    keys = person.select(F.lit("person").alias("table"), F.col(quoted(cols.person["key"])).alias("key")).unionByName(
+        school.select(F.lit("school").alias("table"), F.col(quoted(cols.school["key"])).alias("key"))
+    )
+    dup = (
+        keys.where(F.col("key").isNotNull())
+        .groupBy("table", "key")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+        .limit(1)
+        .collect()
+    )
+    if dup:
+        raise DuplicateKeyError(f"{dup[0]['table']}: id {dup[0]['key']!r} occurs {dup[0]['rows']} times")
 
 
 def enrich_snapshot(
@@ -202,12 +225,13 @@ def enrich_snapshot(
     """Apply the enrichment steps to a snapshot; rows and column order stay those of the
     snapshot. ``steps`` picks a subset (each step reads only source tables)."""
     narrow = _narrow(snapshot, cols)
+    small_school = fits_broadcast(school) if ("lookup" in steps or "membership" in steps) else False
     if "lookup" in steps:
-        narrow = lookup_update(narrow, person, school, cols)
+        narrow = lookup_update(narrow, person, school, cols, small_school)
     if "arrival" in steps:
         narrow = arrival_update(narrow, enrollments, cols, params)
     if "membership" in steps:
-        narrow = membership_flag(narrow, memberships, school, cols, params)
+        narrow = membership_flag(narrow, memberships, school, cols, params, small_school)
     key = cols.student["key"]
     updates = narrow.select(F.col(quoted(key)).alias("_key"), *[F.col(quoted(n)) for n in UPDATED_SLOTS])
     base = snapshot.drop(*UPDATED_SLOTS)

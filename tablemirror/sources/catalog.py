@@ -105,6 +105,7 @@ class SourceCatalog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(SOURCE_TABLES if schemas is None else schemas)
+        self._frames: dict[str, DataFrame] = {}
 
     @property
     def names(self) -> list[str]:
@@ -134,10 +135,14 @@ class SourceCatalog:
         return single if fs.exists(self.spark, single) else f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        declared = self.schemas[name]
-        df = self.spark.read.parquet(self.path(name))
-        check_schema(name, df.schema, declared)
-        return df.select(*[df[f"`{f.name}`"] for f in declared.fields])
+        """The table with its declared columns, in declared order; the file schema is
+        checked once per catalog (DataFrames are immutable, so the frame is reused)."""
+        if name not in self._frames:
+            declared = self.schemas[name]
+            df = self.spark.read.parquet(self.path(name))
+            check_schema(name, df.schema, declared)
+            self._frames[name] = df.select(*[df[f"`{f.name}`"] for f in declared.fields])
+        return self._frames[name]
 
     def read_stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table as a file stream: every file that lands in its folder is a new batch."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemirror.operators.conform import apply_rules
+from tablemirror.operators.frames import small_frame
 from tablemirror.plans.replication import MANIFEST_SCHEMA, Replicator
 
 
@@ -50,7 +51,7 @@ def replica_manifest(spark: SparkSession, replica_root: str, tables: list[str])
             )
         )
     if not parts:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+        return small_frame(spark, [], MANIFEST_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
