@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tablemirror") -> SparkSession:
-    """A local session with the settings the library expects (AQE on, UI off, UTC)."""
+    """A local session with the settings the library expects (AQE on, UI off, UTC).
+
+    On a cluster use the same settings, with shuffle partitions sized so one partition is
+    roughly 128-256 MB of shuffle data, and ``spark.checkpoint.dir`` on shared storage.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -20,6 +24,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "table
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # broadcast only what is measured: no estimate-based broadcast at planning time,
+        # AQE turns a join into a broadcast join once the shuffled side proves small
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
