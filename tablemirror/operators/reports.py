@@ -114,3 +114,24 @@ def interval_members(
 
 def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+def dangling_references(child: DataFrame, column: str, target: DataFrame, target_key: str, small_target: bool = False) -> DataFrame:
+    """Rows of ``child`` whose ``column`` names no ``target`` row, and rows where it is NULL.
+
+    The child's ids are first reduced to (id, rows) with map-side partial counts, so a hot id
+    is one row before any join; the distinct ids are then anti-joined with the target's keys
+    (broadcast when the target is proven small). Output: one row with dangling_rows,
+    dangling_ids and null_rows.
+    """
+    per_id = child.groupBy(F.col(quoted(column)).alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = target.select(F.col(quoted(target_key)).alias("_key")).where(F.col("_key").isNotNull())
+    keys = F.broadcast(keys) if small_target else keys.distinct()
+    missing = per_id.where(F.col("_id").isNotNull()).join(keys, F.col("_id") == F.col("_key"), "left_anti")
+    nulls = per_id.where(F.col("_id").isNull()).select(F.lit(0).cast("long").alias("_d"), F.lit(0).cast("long").alias("_i"), F.col("_rows").alias("_n"))
+    dangling = missing.select(F.col("_rows").alias("_d"), F.lit(1).cast("long").alias("_i"), F.lit(0).cast("long").alias("_n"))
+    return dangling.unionByName(nulls).agg(
+        F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("dangling_rows"),
+        F.coalesce(F.sum("_i"), F.lit(0)).cast("long").alias("dangling_ids"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("null_rows"),
+    )

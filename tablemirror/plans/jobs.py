@@ -31,7 +31,7 @@ from tablemirror.operators.control import (
     source_table_keys,
 )
 from tablemirror.operators.frames import small_frame
-from tablemirror.operators.joins import bounded_broadcast
+from tablemirror.operators.joins import bounded_broadcast, fits_broadcast as bounded_broadcast_ok
 from tablemirror.operators.history import distinct_rows, latest_by, latest_version
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
 from tablemirror.plans import student as stu
@@ -414,6 +414,63 @@ def school_student_names(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# References between source tables: (child table, id column, target table, target key).
+REFERENCES: list[tuple[str, str, str, str]] = [
+    ("student", "STD_PSN_OID", "person", "PSN_OID"),
+    ("student", "STD_SKL_OID", "school", "SKL_OID"),
+    ("student_school", "SSK_STD_OID", "student", "STD_OID"),
+    ("student_school", "SSK_SKL_OID", "school", "SKL_OID"),
+    ("student_enrollment", "ENR_STD_OID", "student", "STD_OID"),
+    ("student_enrollment", "ENR_SKL_OID", "school", "SKL_OID"),
+]
+# Days between an enrolment and its recording beyond which the row counts as late.
+LATE_AFTER_DAYS = 30
+
+
+def dangling_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reference between source tables, the rows whose id names no existing row."""
+    cat = _catalog(spark, source_dir)
+    small = {name: bounded_broadcast_ok(cat.read(name)) for name in {t for _, _, t, _ in REFERENCES}}
+    out = None
+    for child, column, target, key in REFERENCES:
+        part = reports.dangling_references(cat.read(child), column, cat.read(target), key, small[target]).select(
+            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target_table"),
+            "dangling_rows", "dangling_ids", "null_rows",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def membership_interval_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Memberships the date-range tests ignore: no start date, or an end before the start.
+
+    One row per distinct membership row, with ``copies`` counting its exact repeats.
+    """
+    ssk = _read(spark, source_dir, "student_school")
+    start, end = F.col("SSK_START_DATE"), F.col("SSK_END_DATE")
+    problem = F.when(start.isNull(), F.lit("no_start")).when(end < start, F.lit("end_before_start"))
+    return (
+        ssk.select("SSK_OID", "SSK_STD_OID", "SSK_SKL_OID", "SSK_START_DATE", "SSK_END_DATE", problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+        .groupBy("SSK_OID", "SSK_STD_OID", "SSK_SKL_OID", "SSK_START_DATE", "SSK_END_DATE", "problem")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
+def late_enrollment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school and month of recording: enrolment rows, rows recorded 30 or more days after
+    their enrolment date, and the longest delay in days."""
+    enr = _read(spark, source_dir, "student_enrollment")
+    delay = F.datediff(F.to_date("ENR_LAST_MODIFIED"), F.col("ENR_ENROLLMENT_DATE"))
+    return enr.groupBy(
+        "ENR_SKL_OID", F.trunc(F.to_date("ENR_LAST_MODIFIED"), "month").alias("recorded_month")
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        reports.count_where(delay >= LATE_AFTER_DAYS).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 # -- replication runs -----------------------------------------------------------------------
 
 
