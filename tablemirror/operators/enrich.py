@@ -58,8 +58,17 @@ def update_from_lookup(target: DataFrame, lookups: list[Lookup], assignments: di
     updated only when *every* lookup matches it (inner-join semantics); then each assigned
     column takes the lookup's value, NULL included. Otherwise all assigned columns keep
     their value. Lookup keys must be unique (see :func:`require_unique`).
+
+    A row with a NULL in any lookup key cannot match, so such rows bypass the joins and are
+    added back unchanged: a key that is NULL on a third of the rows never piles those rows
+    into the one task that would own the NULL hash.
     """
-    out = target
+    any_null = None
+    for lk in lookups:
+        c = F.col(quoted(lk.target_key)).isNull()
+        any_null = c if any_null is None else any_null | c
+    bypass = target.where(any_null)
+    out = target.where(~any_null)
     matched: Column | None = None
     renamed: dict[tuple[str, str], str] = {}
     for i, lk in enumerate(lookups):
@@ -81,7 +90,7 @@ def update_from_lookup(target: DataFrame, lookups: list[Lookup], assignments: di
             cols.append(F.when(matched, _keep_type(src, name, target)).otherwise(F.col(quoted(name))).alias(name))
         else:
             cols.append(F.col(quoted(name)))
-    return out.select(*cols)
+    return out.select(*cols).unionByName(bypass)
 
 
 def flag_active_interval(

@@ -30,18 +30,38 @@ def ordered_concat(
     by: list[str],
     separator: str = ",",
     name: str = "value_list",
+    partitions: int | None = None,
+    count_name: str | None = None,
 ) -> DataFrame:
     """Per group of ``by``, the non-null ``value`` joined with ``separator`` in ``order``.
 
-    No trailing separator; repeats stay; a group with only NULL values gets NULL. Built on
-    ``listagg … WITHIN GROUP``: values are gathered with map-side partial aggregation and
-    sorted once per group.
+    No trailing separator; repeats stay; a group with only NULL values gets NULL. ``by``
+    groups compare NULL as one group.
+
+    The rows are range partitioned on (by, order), so a big group is cut into ordered
+    segments held by different tasks; each segment is sorted and joined in parallel
+    (``listagg … WITHIN GROUP``), and per group only the segment strings are joined in
+    partition order. No task sorts more than its range, and the last step handles at most
+    one string per partition for a group: the group's output itself. With ``count_name``
+    the group's row count (NULL values included) comes along in the same pass.
     """
-    df2 = df.select(*[F.col(quoted(b)) for b in by], value.alias("_v"), order.alias("_o"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = [F.col(quoted(b)) for b in by]
+    rows = df.select(*groups, value.alias("_v"), order.alias("_o"))
+    ranged = rows.repartitionByRange(n, *[g.asc_nulls_first() for g in groups], F.col("_o").asc_nulls_first())
     sep = separator.replace("'", "''")
-    return df2.groupBy(*[F.col(quoted(b)) for b in by]).agg(
-        F.expr(f"listagg(_v, '{sep}') WITHIN GROUP (ORDER BY _o)").alias(name)
+    segments = ranged.select("*", F.spark_partition_id().alias("_p")).groupBy("_p", *[quoted(b) for b in by]).agg(
+        F.expr(f"listagg(_v, '{sep}') WITHIN GROUP (ORDER BY _o)").alias("_seg"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    out = segments.groupBy(*[quoted(b) for b in by]).agg(
+        F.expr(f"listagg(_seg, '{sep}') WITHIN GROUP (ORDER BY _p)").alias(name),
+        F.sum("_rows").alias("_rows"),
     )
+    if count_name:
+        return out.select(*[quoted(b) for b in by], F.col("_rows").alias(count_name), name)
+    return out.drop("_rows")
 
 
 def number_rows(

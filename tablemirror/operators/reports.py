@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.text import ci_key, ci_equals, quoted
 from tablemirror.operators.joins import bounded_broadcast
+from tablemirror.operators.lists import ordered_concat
 
 
 def duplicate_ids(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -31,16 +32,14 @@ def duplicate_ids(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def shared_values(df: DataFrame, value: str, holder: str, count_name: str, list_name: str) -> DataFrame:
-    """Values held by two or more rows, with the holders joined in code-point order."""
-    return (
-        df.where(F.col(quoted(value)).isNotNull())
-        .groupBy(F.col(quoted(value)))
-        .agg(
-            F.count(F.lit(1)).alias(count_name),
-            F.expr(f"listagg({quoted(holder)}, ',') WITHIN GROUP (ORDER BY {quoted(holder)})").alias(list_name),
-        )
-        .where(F.col(count_name) >= 2)
-    )
+    """Values held by two or more rows, with the holders joined in code-point order.
+
+    Lists and counts come from one segment-wise pass of :func:`ordered_concat`, so a value
+    held by a third of all rows is still sorted by many tasks.
+    """
+    held = df.where(F.col(quoted(value)).isNotNull())
+    lists = ordered_concat(held, F.col(quoted(holder)), F.col(quoted(holder)), [value], ",", list_name, count_name=count_name)
+    return lists.where(F.col(count_name) >= 2)
 
 
 def ci_counts(df: DataFrame, value: str, name: str, count_name: str, min_rows: int = 1, skip_nulls: bool = False) -> DataFrame:

@@ -267,9 +267,14 @@ def lookup_misses(student: DataFrame, person: DataFrame, school: DataFrame, cols
         school.select(F.col(quoted(cols.school["key"])).alias("_sk")).distinct().withColumn("_s", F.lit(True))
     )
     keys = student.select(F.col(quoted(s["key"])), F.col(quoted(s["person"])), F.col(quoted(s["school"])))
-    joined = keys.join(persons, keys[quoted(s["person"])] == persons["_pk"], "left").join(
-        schools, keys[quoted(s["school"])] == schools["_sk"], "left"
+    # a NULL person id is missing by definition: those rows skip the shuffle join
+    no_person = keys.where(F.col(quoted(s["person"])).isNull()).withColumn("_p", F.lit(None).cast("boolean"))
+    with_person = keys.where(F.col(quoted(s["person"])).isNotNull())
+    with_person = with_person.join(persons, with_person[quoted(s["person"])] == persons["_pk"], "left").select(
+        *[quoted(c) for c in keys.columns], "_p"
     )
+    both = with_person.unionByName(no_person)
+    joined = both.join(schools, both[quoted(s["school"])] == schools["_sk"], "left")
     return joined.select(
         F.col(quoted(s["key"])),
         F.col("_p").isNull().alias("person_missing"),
