@@ -34,3 +34,23 @@ def test_job_matches_reference_sql(spark, con, name):
     expected = con.execute(SQL[name])
     assert [c[0] for c in expected.description] == result.columns
     assert_same_rows(result.collect(), expected.fetchall(), name)
+
+
+# Reference SQL that states dictionary-dependent column lists or counts holds for the regular
+# extracts only; the rest also runs on the small extract with extra nulls, repeats and keys.
+DICTIONARY_SPECIFIC = {
+    "full_replication", "daily_replication", "schema_only_replication", "top10_replication", "hourly_replication",
+    "hourly_stream_replication", "list_replication", "group_replication", "select_active_fields", "rename_columns",
+}
+ODD = sorted(n for n in BATCH if n not in DICTIONARY_SPECIFIC)
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    return duck(data("odd"))
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_con, name):
+    result = job(name)(spark, data("odd"))
+    assert_same_rows(result.collect(), odd_con.execute(SQL[name]).fetchall(), name)
