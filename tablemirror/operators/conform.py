@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemirror.functions.text import ci_key, has_key_marker, quoted
-from tablemirror.operators.dictionary import ColumnRule
+from tablemirror.operators.dictionary import ColumnRule, plan_columns
 
 # The collation that makes text compare, group and sort without regard to case.
 CASE_INSENSITIVE = "UTF8_LCASE"
@@ -66,6 +66,30 @@ def apply_rules(df: DataFrame, rules: list[ColumnRule], collation: str | None =
     return df.select(*cols)
 
 
+def select_active_fields(df: DataFrame, table: str, fields: list) -> DataFrame:
+    """Keep the columns whose dictionary field is system or enabled, under physical names.
+
+    ``fields`` are the table's resolved :class:`~tablemirror.operators.dictionary.FieldInfo`
+    rows; a table without fields keeps every column. Source order, types and rows stay.
+    """
+    return apply_rules(df, plan_columns(table, df.schema, fields, select=True, rename=False), collation=None)
+
+
+def rename_columns(df: DataFrame, table: str, fields: list) -> DataFrame:
+    """Give every column with a qualifying active label its cleaned label; drop nothing.
+
+    All renames happen in one projection, so swapped names cannot clash; two labels for one
+    column or two equal output names raise before any data is read.
+    """
+    return apply_rules(df, plan_columns(table, df.schema, fields, select=False, rename=True), collation=None)
+
+
+def conform_table(df: DataFrame, table: str, fields: list, collation: str = CASE_INSENSITIVE) -> DataFrame:
+    """Keep active fields, give them their dictionary names and make non-key text compare
+    without case: the projection a replica is written with."""
+    return apply_rules(df, plan_columns(table, df.schema, fields), collation=collation)
+
+
 def collated_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner") -> DataFrame:
     """Equi-join on text compared ignoring case and trailing spaces.
 

@@ -18,11 +18,12 @@ from tablemirror.functions.text import ci_equals, plain, quoted, with_safe_names
 from tablemirror.operators import dictionary as dic
 from tablemirror.operators import reports
 from tablemirror.operators.conform import (
-    apply_rules,
     collated_join,
     collation_candidates,
     normalize_collation,
 )
+from tablemirror.operators.conform import rename_columns as rename_table
+from tablemirror.operators.conform import select_active_fields as select_fields
 from tablemirror.operators.control import (
     cadence_table_lists,
     flagged_table_names,
@@ -171,16 +172,12 @@ def _table_fields(spark: SparkSession, source_dir: str, table: str):
 
 def select_active_fields(spark: SparkSession, source_dir: str, table: str = "school") -> DataFrame:
     """A source table pruned to its system or enabled columns, physical names kept."""
-    df = _read(spark, source_dir, table)
-    rules = dic.plan_columns(table, df.schema, _table_fields(spark, source_dir, table), select=True, rename=False)
-    return apply_rules(df, rules, collation=None)
+    return select_fields(_read(spark, source_dir, table), table, _table_fields(spark, source_dir, table))
 
 
 def rename_columns(spark: SparkSession, source_dir: str, table: str = "person") -> DataFrame:
     """A source table under its dictionary names, no column dropped."""
-    df = _read(spark, source_dir, table)
-    rules = dic.plan_columns(table, df.schema, _table_fields(spark, source_dir, table), select=False, rename=True)
-    return with_safe_names(apply_rules(df, rules, collation=None))
+    return with_safe_names(rename_table(_read(spark, source_dir, table), table, _table_fields(spark, source_dir, table)))
 
 
 def normalize_collation_job(spark: SparkSession, source_dir: str, table: str = "student") -> DataFrame:
