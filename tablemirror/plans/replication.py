@@ -15,6 +15,7 @@ the tables a cadence flags in the control table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,19 @@ class Dictionary:
 
 
 class Replicator:
-    """Loads source tables into a replica store under the dictionary's control."""
+    """Loads source tables into a replica store under the dictionary's control.
 
-    def __init__(self, catalog: SourceCatalog, dictionary: Dictionary, store: ReplicaStore):
+    ``parallel_tables`` tables are written at the same time (each write is its own Spark
+    job, submitted from its own thread), so small tables do not queue behind big ones and a
+    large cluster stays busy during a run of many tables.
+    """
+
+    def __init__(self, catalog: SourceCatalog, dictionary: Dictionary, store: ReplicaStore, parallel_tables: int = 4):
         self.catalog = catalog
         self.dictionary = dictionary
         self.store = store
         self.spark = catalog.spark
+        self.parallel_tables = max(1, parallel_tables)
         self._fields = None
 
     # -- planning (driver side, metadata only) ---------------------------------------------
@@ -81,8 +88,18 @@ class Replicator:
     def plan(self, name: str) -> list[ColumnRule]:
         return plan_columns(name, self.schema_of(name), self.fields().get(name, []))
 
+    def _map(self, fn, items: list):
+        """``fn`` over ``items`` from a few threads (driver-side metadata work such as footer
+        reads and listings, which would otherwise add up table by table)."""
+        if self.parallel_tables == 1 or len(items) <= 1:
+            return [fn(i) for i in items]
+        with ThreadPoolExecutor(max_workers=min(self.parallel_tables, len(items))) as pool:
+            return list(pool.map(fn, items))
+
     def plans(self, names: Iterable[str]) -> dict[str, list[ColumnRule]]:
-        return {n: self.plan(n) for n in names}
+        names = list(names)
+        self.fields()
+        return dict(zip(names, self._map(self.plan, names)))
 
     def name_map(self) -> dict[str, dict[str, str]]:
         """Per table, source column -> replica column, for kept columns."""
@@ -108,19 +125,27 @@ class Replicator:
         tables = self.catalog.require(names)
         plans = self.plans(tables)
         done = self.store.done_tables(run_id) if run_id else set()
-        for t in tables:
-            if t in done:
-                continue
-            self.store.replace(self.conformed(t, plans[t], limit), t)
+        todo = [t for t in tables if t not in done]
+        frames = {t: self.conformed(t, plans[t], limit) for t in todo}
+
+        def load_one(t: str) -> None:
+            self.store.replace(frames[t], t)
             if run_id:
                 self.store.mark_done(run_id, t)
+
+        if self.parallel_tables == 1 or len(todo) <= 1:
+            for t in todo:
+                load_one(t)
+        else:
+            with ThreadPoolExecutor(max_workers=min(self.parallel_tables, len(todo))) as pool:
+                for future in [pool.submit(load_one, t) for t in todo]:
+                    future.result()
         return self.manifest(tables)
 
     def manifest(self, tables: list[str]) -> DataFrame:
         """(table_name, row_count, column_count) read back from the replicas."""
         parts = []
-        for t in tables:
-            replica = self.store.read(t)
+        for t, replica in zip(tables, self._map(self.store.read, list(tables))):
             parts.append(
                 replica.agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(t).alias("table_name"), "row_count", F.lit(len(replica.columns)).alias("column_count")
