@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.lists import split_items
 from tablemirror.functions.text import quoted
+from tablemirror.session import ensure_checkpoint_dir
 
 
 def split_to_rows(df: DataFrame, keep: list[str], column: str, delimiter: str = ",") -> DataFrame:
@@ -83,6 +84,7 @@ def number_rows(
     ``by`` groups compare NULL as one group. Rows equal in (by, order) get adjacent numbers.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(quoted(b)).asc_nulls_first() for b in by] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

@@ -56,6 +56,14 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder; returns that folder."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A new, never used folder under the shared root for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
