@@ -78,16 +78,21 @@ def group_volume(df: DataFrame, key: str, member: str, lookup: DataFrame, lookup
     )
 
 
-def approx_members(df: DataFrame, key: str, member: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null members per non-null ``key``, with HyperLogLog++.
-
-    ``relative_error`` is the sketch's relative standard deviation; 0.01 keeps every group
-    well within 5% while each task holds a fixed-size sketch per group.
+def approx_members(df: DataFrame, key: str, member: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null members per non-null ``key``, with a DataSketches HLL sketch.
+
+    Each task keeps one fixed-size, mergeable sketch per group (partial aggregation), so a
+    hot group costs no more than any other. Small groups stay in the sketch's exact coupon
+    list; large ones switch to HLL registers with a relative standard error of about
+    0.8% at ``lg_config_k = 14``, so 5% is about six standard errors. (Spark's
+    ``approx_count_distinct`` has no exact small-count mode and can miss by one on a
+    dozen members.) A group whose members are all NULL estimates 0.
     """
+    sketch = F.hll_sketch_agg(F.col(quoted(member)), lg_config_k)
     return (
         df.where(F.col(quoted(key)).isNotNull())
         .groupBy(F.col(quoted(key)))
-        .agg(F.approx_count_distinct(F.col(quoted(member)), rsd=relative_error).cast("double").alias("students_estimate"))
+        .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("students_estimate"))
     )
 
 
