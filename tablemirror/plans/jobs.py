@@ -506,22 +506,28 @@ def daily_replication(spark: SparkSession, source_dir: str) -> DataFrame:
     return _replicator(spark, source_dir, "daily").load_cadence(_control(spark, source_dir), "daily")
 
 
-def _binary_rows(df: DataFrame, side: int) -> DataFrame:
-    """Positional columns c0..cn with text compared exactly (collations removed), tagged by side."""
+def _row_digests(df: DataFrame, side: int) -> DataFrame:
+    """One SHA-256 digest per row, tagged by side.
+
+    The row is encoded as JSON of its positional values (text with collations removed, so
+    comparison is exact; NULL fields kept), so equal rows give equal digests and different
+    rows collide with probability about 2^-256. Only 32 bytes per row are shuffled.
+    """
     cols = [
         (plain(c) if isinstance(df.schema[c].dataType, T.StringType) else F.col(quoted(c))).alias(f"c{i}")
         for i, c in enumerate(df.columns)
     ]
-    return df.select(*cols, F.lit(side).alias("_side"))
+    encoded = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return df.select(F.sha2(encoded, 256).alias("_row"), F.lit(side).alias("_side"))
 
 
 def round_trip_check(replicator: Replicator, tables: list[str]) -> DataFrame:
     """Compare each replica with the conformed copy of its source as multisets of rows.
 
-    Per table, one aggregation: both sides' rows, with text compared exactly (collations
-    removed) and a side tag, are grouped on all columns; ``missing_rows`` and ``extra_rows``
-    are the surplus counts of each side, with multiplicity. When the schemas differ no row
-    can be equal, so every row counts as missing and extra.
+    Per table, one aggregation: both sides' row digests (see :func:`_row_digests`), tagged by
+    side, are counted per digest with map-side partial counts; ``missing_rows`` and
+    ``extra_rows`` are the surplus counts of each side, with multiplicity. When the schemas
+    differ no row can be equal, so every row counts as missing and extra.
     """
     parts = []
     for t in tables:
@@ -529,8 +535,8 @@ def round_trip_check(replicator: Replicator, tables: list[str]) -> DataFrame:
         rep = replicator.store.read(t)
         schema_equal = [(f.name, f.dataType) for f in src.schema.fields] == [(f.name, f.dataType) for f in rep.schema.fields]
         if schema_equal:
-            both = _binary_rows(src, 1).unionByName(_binary_rows(rep, -1))
-            grouped = both.groupBy(*[c for c in both.columns if c != "_side"]).agg(
+            both = _row_digests(src, 1).unionByName(_row_digests(rep, -1))
+            grouped = both.groupBy("_row").agg(
                 F.sum((F.col("_side") == 1).cast("long")).alias("_s"),
                 F.sum((F.col("_side") == -1).cast("long")).alias("_r"),
             )
