@@ -32,16 +32,16 @@ from tablemirror.operators.control import (
     source_table_keys,
 )
 from tablemirror.operators.frames import small_frame
-from tablemirror.operators.joins import bounded_broadcast, fits_broadcast as bounded_broadcast_ok
 from tablemirror.operators.history import distinct_rows, latest_by, latest_version
+from tablemirror.operators.joins import bounded_broadcast, fits_broadcast
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
 from tablemirror.plans import student as stu
-from tablemirror.streaming import incremental as inc
-from tablemirror.streaming import replicas
 from tablemirror.plans.replication import Dictionary, Replicator
 from tablemirror.session import new_run_folder
 from tablemirror.sources.catalog import SOURCE_TABLES, SourceCatalog, read_steering
 from tablemirror.sources.store import ReplicaStore
+from tablemirror.streaming import incremental as inc
+from tablemirror.streaming import replicas
 
 PARAMS = stu.EnrichmentParams()
 # The caller-defined feed groups used by group loads: (group, table name) pairs.
@@ -52,8 +52,8 @@ FEED_GROUPS: list[tuple[str, str]] = [
     ("Feed", "School "),
 ]
 FEED_GROUP = "Feed"
-# An ad hoc extract list, as an operator would type it.
-TEST_EXTRACT_LIST = "school,PERSON,student_school,"
+# An ad hoc extract list as an operator types it (mixed case, a trailing comma).
+SAMPLE_EXTRACT_LIST = "school,PERSON,student_school,"
 
 
 def _catalog(spark: SparkSession, source_dir: str) -> SourceCatalog:
@@ -427,7 +427,7 @@ LATE_AFTER_DAYS = 30
 def dangling_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reference between source tables, the rows whose id names no existing row."""
     cat = _catalog(spark, source_dir)
-    small = {name: bounded_broadcast_ok(cat.read(name)) for name in {t for _, _, t, _ in REFERENCES}}
+    small = {name: fits_broadcast(cat.read(name)) for name in {t for _, _, t, _ in REFERENCES}}
     out = None
     for child, column, target, key in REFERENCES:
         part = reports.dangling_references(cat.read(child), column, cat.read(target), key, small[target]).select(
@@ -486,7 +486,7 @@ def top10_replication(spark: SparkSession, source_dir: str) -> DataFrame:
     return _replicator(spark, source_dir, "top10").load_all(limit=10)
 
 
-def list_replication(spark: SparkSession, source_dir: str, table_list: str = TEST_EXTRACT_LIST) -> DataFrame:
+def list_replication(spark: SparkSession, source_dir: str, table_list: str = SAMPLE_EXTRACT_LIST) -> DataFrame:
     """The tables of a comma-separated list."""
     return _replicator(spark, source_dir, "list").load_list(table_list)
 
