@@ -72,3 +72,14 @@ def test_safe_identifier():
     assert safe_identifier("Catholic?") == "Catholic_"
     assert safe_identifier("Status in Canada") == "Status_in_Canada"
     assert safe_identifier("Langue_parlée") == "Langue_parl_e"
+
+
+def test_small_frames_keep_awkward_text(spark):
+    from tablemirror.operators.frames import small_frame
+
+    # made up for the test: names with quotes, backslashes, accents and NULLs
+    rows = [("it's", 1, True), ("back\\slash", None, None), ("Langue parlée?", 3, False), (None, 4, True)]
+    df = small_frame(spark, rows, "name string, n int, flag boolean")
+    assert [tuple(r) for r in df.collect()] == rows
+    assert df.schema.simpleString() == "struct<name:string,n:int,flag:boolean>"
+    assert small_frame(spark, [], "a string").count() == 0
