@@ -9,6 +9,7 @@ from tablemirror.operators.control import (
 )
 from tablemirror.sources.catalog import REPLICATION_CONTROL, SOURCE_TABLES
 
+# made up for the test: a control table with the usual mistakes
 ROWS = [
     (1, "student", None, True, True),
     (2, "PERSON", None, True, True),

@@ -22,6 +22,7 @@ def rules_by_source(rules):
 
 
 def test_keep_rename_and_drop():
+    # made up for the test: dictionary fields of a small table
     fields = [
         f("X_OID", True, "Thing OID", False),
         f("X_NAME", None, "Full Name", True),   # matched ignoring case

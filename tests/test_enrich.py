@@ -48,6 +48,7 @@ def frame(spark, schema, rows):
 
 @pytest.fixture
 def world(spark):
+    # made up for the test: students, persons, schools, memberships and enrolments
     students = frame(spark, STUDENT, [
         student_row("S1", "P1", "K1"),                 # both lookups match
         student_row("S2", "P1", "K9"),                 # person matches, school does not

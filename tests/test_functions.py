@@ -40,6 +40,7 @@ def test_split_items_quotes_regex_delimiters(spark):
     assert df.select(split_items(F.col("s"), ".")).first()[0] == ["a", "b|c"]
 
 
+# made up for the test: dictionary labels and the names they turn into
 LABELS = [
     ("Photo Consent?", "IS_Photo Consent"),
     ("Bus Route ", "Bus_Route_"),
