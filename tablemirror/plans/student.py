@@ -102,10 +102,14 @@ class StudentColumns:
 
     def renamed(self, name_map: dict[str, dict[str, str]]) -> StudentColumns:
         """The same roles under replica names; ``name_map[table][source column]`` is the
-        replica's name (columns missing from the map keep their name; matching ignores case)."""
+        replica's name for every kept column (matching ignores case). A role whose column
+        the replica does not keep is an error, raised before anything runs."""
         def tr(table: str, roles: dict) -> dict:
             m = {k.lower(): v for k, v in name_map.get(table, {}).items()}
-            return {role: m.get(col.lower(), col) for role, col in roles.items()}
+            missing = [col for col in roles.values() if col.lower() not in m]
+            if missing:
+                raise KeyError(f"the {table} replica does not keep {missing}, which the enrichment reads")
+            return {role: m[col.lower()] for role, col in roles.items()}
         return replace(
             self,
             student=tr("student", self.student),

@@ -144,3 +144,16 @@ def test_lookup_misses(world):
     students, persons, schools, *_ = world
     got = {r["STD_OID"]: (r["person_missing"], r["school_missing"]) for r in stu.lookup_misses(students, persons, schools).collect()}
     assert got == {"S2": (False, True), "S4": (True, True)}
+
+
+def test_replica_names_for_the_enrichment():
+    cols = stu.StudentColumns()
+    name_map = {t: {c: c.lower() for c in roles.values()} for t, roles in (
+        ("student", cols.student), ("person", cols.person), ("school", cols.school),
+        ("student_school", cols.student_school), ("student_enrollment", cols.student_enrollment),
+    )}
+    renamed = cols.renamed(name_map)
+    assert renamed.person["legal_last"] == "psn_fielda_001"
+    del name_map["person"]["PSN_FIELDA_001"]
+    with pytest.raises(KeyError, match="person replica does not keep"):
+        cols.renamed(name_map)
