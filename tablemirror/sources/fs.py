@@ -36,6 +36,15 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
 
 
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+    fs, hpath = _fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return sorted(st.getPath().getParent().getName() for st in found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: write a hidden file beside it, then rename."""
     fs, hpath = _fs(spark, path)

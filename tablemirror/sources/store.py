@@ -42,11 +42,8 @@ class ReplicaStore:
         return f"{self.root}/{name}"
 
     def _committed_segments(self, version_path: str) -> list[str]:
-        segs = []
-        for seg in fs.list_dirs(self.spark, version_path):
-            if seg.startswith("s") and fs.exists(self.spark, f"{version_path}/{seg}/{_SUCCESS}"):
-                segs.append(f"{version_path}/{seg}")
-        return segs
+        """Segments of a version whose write has committed (one glob over their markers)."""
+        return [f"{version_path}/{seg}" for seg in fs.glob_parents(self.spark, f"{version_path}/s*/{_SUCCESS}")]
 
     def current_version(self, name: str) -> str | None:
         """Path of the newest version with a committed segment, or None."""
