@@ -4,6 +4,10 @@ Each micro-batch is reduced to at most one row per key and appended to the store
 segment named by its batch id; reading merges the segments with the same rule that reduced
 the batch (associative and order independent), so the state after the whole stream equals
 the batch computation over the whole table, whatever the batch sizes or arrival order.
+
+Segments accumulate one per micro-batch; the ``compact*`` functions replace them atomically by
+their merged state. A batch replayed after a compaction may add its rows again, which the
+merge absorbs (latest version, best candidate and flag are all idempotent).
 """
 
 from __future__ import annotations
@@ -58,6 +62,17 @@ def compact(store: ReplicaStore, table: str, key: str, version: str) -> None:
 CANDIDATES = "arrival_candidates"
 
 
+def _best_candidates(rows: DataFrame, params: stu.EnrichmentParams, cols: stu.StudentColumns) -> DataFrame:
+    """Per (student, school), the candidate the arrival update would pick among ``rows``."""
+    e = cols.student_enrollment
+    day = F.col(quoted(e["date"]))
+    value = F.col(quoted(e["arrival"])).cast("string")
+    order = F.struct((-F.unix_date(day)).alias("d"), value.isNull().alias("n"), value.alias("v"), day.alias("day"))
+    return rows.groupBy(quoted(e["student"]), quoted(e["school"])).agg(F.min(order).alias("_b")).select(
+        quoted(e["student"]), quoted(e["school"]), F.col("_b.day").alias(e["date"]), F.col("_b.v").alias(e["arrival"]),
+    )
+
+
 def collect_arrival_candidates(stream: DataFrame, store: ReplicaStore, checkpoint: str, params: stu.EnrichmentParams = stu.EnrichmentParams(), cols: stu.StudentColumns = stu.StudentColumns()) -> None:
     """Keep, per (student, school), the enrolment that the arrival update would pick.
 
@@ -66,23 +81,21 @@ def collect_arrival_candidates(stream: DataFrame, store: ReplicaStore, checkpoin
     segments together pick exactly what the batch update picks over the whole table.
     """
     e = cols.student_enrollment
-    keep = [e["student"], e["school"], e["date"], e["arrival"]]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = F.col(quoted(e["date"]))
         rows = batch.where(day >= F.lit(params.since).cast("date")).where(
             F.col(quoted(e["student"])).isNotNull() & F.col(quoted(e["school"])).isNotNull()
         )
-        value = F.col(quoted(e["arrival"])).cast("string")
-        order = F.struct((-F.unix_date(day)).alias("d"), value.isNull().alias("n"), value.alias("v"), day.alias("day"))
-        best = rows.groupBy(quoted(e["student"]), quoted(e["school"])).agg(F.min(order).alias("_b")).select(
-            quoted(e["student"]), quoted(e["school"]),
-            F.col("_b.day").alias(e["date"]), F.col("_b.v").alias(e["arrival"]),
-        )
-        store.append(best.select(*[quoted(c) for c in keep]), CANDIDATES, segment=_segment(batch_id))
+        store.append(_best_candidates(rows, params, cols), CANDIDATES, segment=_segment(batch_id))
     _run(stream, handle, checkpoint)
 
 
+def compact_candidates(store: ReplicaStore, params: stu.EnrichmentParams = stu.EnrichmentParams(), cols: stu.StudentColumns = stu.StudentColumns()) -> None:
+    """Replace the collected candidates by one row per (student, school), atomically."""
+    store.replace(_best_candidates(store.read(CANDIDATES), params, cols), CANDIDATES)
+
+
 def arrival_status(student: DataFrame, store: ReplicaStore, params: stu.EnrichmentParams = stu.EnrichmentParams(), cols: stu.StudentColumns = stu.StudentColumns()) -> DataFrame:
     """STD_OID and Arrival_Status for every student, from the collected candidates."""
     snap = stu.student_snapshot(student, params.loaded_at)
@@ -126,6 +139,11 @@ def collect_flagged_members(stream: DataFrame, school: DataFrame, store: Replica
     _run(stream, handle, checkpoint)
 
 
+def compact_flags(store: ReplicaStore) -> None:
+    """Replace the collected flags by the distinct flagged ids, atomically."""
+    store.replace(store.read(FLAGGED).distinct(), FLAGGED)
+
+
 def membership_flag(student: DataFrame, store: ReplicaStore, cols: stu.StudentColumns = stu.StudentColumns()) -> DataFrame:
     """STD_OID and Isidore for every student, from the collected flags."""
     key = cols.student["key"]
