@@ -39,3 +39,26 @@ def test_ordered_concat(spark):
     )
     out = ordered_concat(df, F.upper("v"), F.lower("v"), ["g"], ",", "names")
     assert {r.g: r.names for r in out.collect()} == {"a": "ALICE,BOB,BOB", "b": None, None: "ZED"}
+
+
+def test_ordered_concat_hot_group_matches_brute_force(spark):
+    rnd = random.Random(11)
+    # made up for the test: one group holds most rows, with repeats, empty strings and NULLs
+    rows = [("hot" if i % 4 else f"g{i % 7}", rnd.choice(["", None, "x"]) if i % 97 == 0 else f"n{rnd.randint(0, 999):03d}") for i in range(6000)]
+    rows.append((None, "solo"))
+    df = spark.createDataFrame(rows, "g string, v string")
+    expected = {}
+    for g, v in rows:
+        expected.setdefault(g, []).append(v)
+    expected = {g: (",".join(sorted(v for v in vs if v is not None)) if any(v is not None for v in vs) else None) for g, vs in expected.items()}
+    for parts in (1, 16):
+        out = ordered_concat(df, F.col("v"), F.col("v"), ["g"], ",", "names", partitions=parts)
+        assert {r.g: r.names for r in out.collect()} == expected, parts
+
+
+def test_number_rows_same_for_any_partition_count(spark):
+    df = spark.range(3000).select((F.col("id") % 5).cast("string").alias("g"), (F.col("id") * 7 % 1000).alias("k"), "id")
+    order = [F.col("k").asc(), F.col("id").asc()]
+    one = sorted(tuple(r) for r in number_rows(df, ["g"], order, partitions=1).collect())
+    many = sorted(tuple(r) for r in number_rows(df, ["g"], order, partitions=13).collect())
+    assert one == many
