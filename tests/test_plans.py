@@ -1,4 +1,8 @@
-"""Physical plans: pruned scans, no Python in the hot path, no cross products, one wide shuffle."""
+"""Physical plans: pruned scans, no Python in the hot path, no cross products, one wide shuffle.
+
+Plans are inspected as planned before runtime statistics: the shape they keep when the data
+is too large for AQE to turn shuffled joins into broadcast joins.
+"""
 
 import pytest
 
