@@ -33,7 +33,7 @@ from tablemirror.operators.control import (
 )
 from tablemirror.operators.frames import small_frame
 from tablemirror.operators.history import distinct_rows, latest_by, latest_version
-from tablemirror.operators.joins import bounded_broadcast, fits_broadcast
+from tablemirror.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
 from tablemirror.plans import student as stu
 from tablemirror.plans.replication import Dictionary, Replicator
@@ -241,10 +241,11 @@ def student_view_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _one_step(spark: SparkSession, source_dir: str, step: str, columns: list[str]) -> DataFrame:
     student, person, school, ssk, enr = _inputs(spark, source_dir)
+    small_school = None
     if step == "lookup":
-        stu.check_lookup_keys(person, school, stu.StudentColumns())
+        small_school = stu.check_lookup_keys(person, school, stu.StudentColumns()) <= BROADCAST_ROW_LIMIT
     snap = stu.student_snapshot(student, PARAMS.loaded_at)
-    out = stu.enrich_snapshot(snap, person, school, ssk, enr, PARAMS, steps=(step,))
+    out = stu.enrich_snapshot(snap, person, school, ssk, enr, PARAMS, steps=(step,), small_school=small_school)
     return with_safe_names(out.select(*[F.col(quoted(c)) for c in ["STD_OID", *columns]]))
 
 

@@ -32,7 +32,7 @@ from tablemirror.operators.enrich import (
     update_from_history,
     update_from_lookup,
 )
-from tablemirror.operators.joins import bounded_broadcast, broadcast_if, fits_broadcast
+from tablemirror.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, broadcast_if, fits_broadcast
 
 # The enrichment slots of the student snapshot, with their types, in order. The names are
 # those of the board's reporting view and are kept as written (spaces and '?' included).
@@ -196,24 +196,28 @@ def arrival_update(narrow: DataFrame, enrollments: DataFrame, cols: StudentColum
     )
 
 
-def check_lookup_keys(person: DataFrame, school: DataFrame, cols: StudentColumns) -> None:
+def check_lookup_keys(person: DataFrame, school: DataFrame, cols: StudentColumns) -> int:
     """The lookup update is undefined for repeated ids: fail before anything is written.
 
-    One job over the two key columns only, with map-side partial counts.
+    One job over the two key columns only, with map-side partial counts. Returns the number
+    of school rows, which the same pass counts, so the school lookup's broadcast is decided
+    on a proven size without another job.
     """
     keys = person.select(F.lit("person").alias("table"), F.col(quoted(cols.person["key"])).alias("key")).unionByName(
         school.select(F.lit("school").alias("table"), F.col(quoted(cols.school["key"])).alias("key"))
     )
-    dup = (
-        keys.where(F.col("key").isNotNull())
-        .groupBy("table", "key")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
-        .limit(1)
-        .collect()
+    per_key = keys.groupBy("table", "key").agg(F.count(F.lit(1)).alias("rows"))
+    stats = per_key.groupBy("table").agg(
+        F.max(F.when(F.col("key").isNotNull(), F.col("rows"))).alias("most"),
+        F.max_by(F.when(F.col("key").isNotNull(), F.col("key")), F.when(F.col("key").isNotNull(), F.col("rows"))).alias("example"),
+        F.sum("rows").alias("total"),
     )
-    if dup:
-        raise DuplicateKeyError(f"{dup[0]['table']}: id {dup[0]['key']!r} occurs {dup[0]['rows']} times")
+    found = {r["table"]: r for r in stats.collect()}
+    for table in ("person", "school"):
+        r = found.get(table)
+        if r is not None and r["most"] is not None and r["most"] > 1:
+            raise DuplicateKeyError(f"{table}: id {r['example']!r} occurs {r['most']} times")
+    return int(found["school"]["total"]) if "school" in found else 0
 
 
 def enrich_snapshot(
@@ -225,11 +229,15 @@ def enrich_snapshot(
     params: EnrichmentParams = EnrichmentParams(),
     cols: StudentColumns = StudentColumns(),
     steps: tuple[str, ...] = ("lookup", "membership", "arrival"),
+    small_school: bool | None = None,
 ) -> DataFrame:
     """Apply the enrichment steps to a snapshot; rows and column order stay those of the
-    snapshot. ``steps`` picks a subset (each step reads only source tables)."""
+    snapshot. ``steps`` picks a subset (each step reads only source tables). ``small_school``
+    says whether the school table is proven small enough to broadcast (checked here when
+    not given)."""
     narrow = _narrow(snapshot, cols)
-    small_school = fits_broadcast(school) if ("lookup" in steps or "membership" in steps) else False
+    if small_school is None:
+        small_school = fits_broadcast(school) if ("lookup" in steps or "membership" in steps) else False
     if "lookup" in steps:
         narrow = lookup_update(narrow, person, school, cols, small_school)
     if "arrival" in steps:
@@ -253,9 +261,11 @@ def enrich_student(
     cols: StudentColumns = StudentColumns(),
 ) -> DataFrame:
     """Build the snapshot from ``student`` and enrich it (fails on repeated lookup ids)."""
-    check_lookup_keys(person, school, cols)
+    school_rows = check_lookup_keys(person, school, cols)
     snapshot = student_snapshot(student, params.loaded_at)
-    return enrich_snapshot(snapshot, person, school, memberships, enrollments, params, cols)
+    return enrich_snapshot(
+        snapshot, person, school, memberships, enrollments, params, cols, small_school=school_rows <= BROADCAST_ROW_LIMIT
+    )
 
 
 def lookup_misses(student: DataFrame, person: DataFrame, school: DataFrame, cols: StudentColumns = StudentColumns()) -> DataFrame:

@@ -157,3 +157,10 @@ def test_replica_names_for_the_enrichment():
     del name_map["person"]["PSN_FIELDA_001"]
     with pytest.raises(KeyError, match="person replica does not keep"):
         cols.renamed(name_map)
+
+
+def test_repeated_school_id_fails_and_school_rows_are_counted(spark, world):
+    students, persons, schools, members, enrols = world
+    assert stu.check_lookup_keys(persons, schools, stu.StudentColumns()) == 2
+    with pytest.raises(DuplicateKeyError, match="school: id 'K1' occurs 2 times"):
+        stu.enrich_student(students, persons, schools.unionByName(schools.where("SKL_OID = 'K1'")), members, enrols, PARAMS)
