@@ -519,7 +519,7 @@ def _row_digests(df: DataFrame, side: int) -> DataFrame:
         for i, c in enumerate(df.columns)
     ]
     encoded = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    return df.select(F.sha2(encoded, 256).alias("_row"), F.lit(side).alias("_side"))
+    return df.select(F.unhex(F.sha2(encoded, 256)).alias("_row"), F.lit(side).alias("_side"))
 
 
 def round_trip_check(replicator: Replicator, tables: list[str]) -> DataFrame:
