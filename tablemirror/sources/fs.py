@@ -36,6 +36,11 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
 
 
+def glob_escape(path: str) -> str:
+    """``path`` with Hadoop glob characters escaped, for use as the fixed part of a pattern."""
+    return "".join("\\" + ch if ch in "\\{}[]*?" else ch for ch in path)
+
+
 def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the folders holding the files that match ``pattern`` (one listing call)."""
     fs, hpath = _fs(spark, pattern)

@@ -43,7 +43,8 @@ class ReplicaStore:
 
     def _committed_segments(self, version_path: str) -> list[str]:
         """Segments of a version whose write has committed (one glob over their markers)."""
-        return [f"{version_path}/{seg}" for seg in fs.glob_parents(self.spark, f"{version_path}/s*/{_SUCCESS}")]
+        pattern = f"{fs.glob_escape(version_path)}/s*/{_SUCCESS}"
+        return [f"{version_path}/{seg}" for seg in fs.glob_parents(self.spark, pattern)]
 
     def current_version(self, name: str) -> str | None:
         """Path of the newest version with a committed segment, or None."""
@@ -95,7 +96,8 @@ class ReplicaStore:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no committed replica of {name!r} under {self.root}")
-        return self.spark.read.parquet(*self._committed_segments(version))
+        # Spark treats read paths as glob patterns, so the literal folder names are escaped
+        return self.spark.read.parquet(*[fs.glob_escape(p) for p in self._committed_segments(version)])
 
     # -- restartable runs ---------------------------------------------------------------
     def _run_path(self, run_id: str) -> str:

@@ -56,3 +56,10 @@ def test_run_records(spark, scratch):
 def test_missing_table_fails(spark, scratch):
     with pytest.raises(FileNotFoundError):
         ReplicaStore(spark, scratch).read("nothing")
+
+
+def test_store_root_with_glob_characters(spark, scratch):
+    store = ReplicaStore(spark, f"{scratch}/odd [name] {{x}}")
+    store.replace(spark.range(3), "t")
+    store.append(spark.range(2), "t")
+    assert store.read("t").count() == 5
