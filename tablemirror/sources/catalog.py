@@ -139,7 +139,7 @@ class SourceCatalog:
         checked once per catalog (DataFrames are immutable, so the frame is reused)."""
         if name not in self._frames:
             declared = self.schemas[name]
-            df = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(fs.glob_escape(self.path(name)))
             check_schema(name, df.schema, declared)
             self._frames[name] = df.select(*[df[f"`{f.name}`"] for f in declared.fields])
         return self._frames[name]
@@ -152,8 +152,8 @@ class SourceCatalog:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         single = f"{self.root}/{name}.parquet"
         if fs.exists(self.spark, single) and not fs.is_dir(self.spark, single):
-            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)
-        return reader.parquet(self.path(name))
+            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(fs.glob_escape(self.root))
+        return reader.parquet(fs.glob_escape(self.path(name)))
 
 
 def read_steering(spark: SparkSession, root: str, name: str) -> DataFrame:

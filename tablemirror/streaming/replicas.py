@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablemirror.operators.conform import apply_rules
 from tablemirror.operators.frames import small_frame
 from tablemirror.plans.replication import MANIFEST_SCHEMA, Replicator
+from tablemirror.sources.fs import glob_escape
 
 
 def stream_replicas(
@@ -44,7 +45,7 @@ def replica_manifest(spark: SparkSession, replica_root: str, tables: list[str])
     """(table_name, row_count, column_count) read back from streamed replica folders."""
     parts = []
     for name in tables:
-        replica = spark.read.parquet(f"{replica_root}/{name}")
+        replica = spark.read.parquet(glob_escape(f"{replica_root}/{name}"))
         parts.append(
             replica.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count", F.lit(len(replica.columns)).alias("column_count")
