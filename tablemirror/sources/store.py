@@ -46,6 +46,12 @@ class ReplicaStore:
         pattern = f"{fs.glob_escape(version_path)}/s*/{_SUCCESS}"
         return [f"{version_path}/{seg}" for seg in fs.glob_parents(self.spark, pattern)]
 
+    def versions(self, name: str) -> list[str]:
+        """Names of the table's committed versions, oldest first (earlier contents are kept,
+        so a replica can be read as it was after any earlier run)."""
+        base = self.table_path(name)
+        return [v for v in fs.list_dirs(self.spark, base) if v.startswith("v") and self._committed_segments(f"{base}/{v}")]
+
     def current_version(self, name: str) -> str | None:
         """Path of the newest version with a committed segment, or None."""
         base = self.table_path(name)
@@ -92,8 +98,14 @@ class ReplicaStore:
         return True
 
     # -- reads --------------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        """The table's current content, or that of an earlier committed ``version``."""
+        if version is not None:
+            if version not in self.versions(name):
+                raise FileNotFoundError(f"no committed version {version!r} of {name!r} under {self.root}")
+            version = f"{self.table_path(name)}/{version}"
+        else:
+            version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no committed replica of {name!r} under {self.root}")
         # Spark treats read paths as glob patterns, so the literal folder names are escaped

@@ -63,3 +63,14 @@ def test_store_root_with_glob_characters(spark, scratch):
     store.replace(spark.range(3), "t")
     store.append(spark.range(2), "t")
     assert store.read("t").count() == 5
+
+
+def test_earlier_versions_stay_readable(spark, scratch):
+    store = ReplicaStore(spark, scratch)
+    store.replace(spark.range(3), "t")
+    store.replace(spark.range(5), "t")
+    first, second = store.versions("t")
+    assert store.read("t", first).count() == 3
+    assert store.read("t", second).count() == 5 == store.read("t").count()
+    with pytest.raises(FileNotFoundError):
+        store.read("t", "v-missing")
