@@ -94,3 +94,10 @@ def test_round_trip_check_finds_differences(spark, rep):
     st = after["student"]
     assert (st.source_rows, st.replica_rows) == (clean["student"].source_rows, clean["student"].source_rows + 1)
     assert st.missing_rows == 1 and st.extra_rows == 2   # the second row's old form is missing
+
+
+def test_unknown_cadence_and_empty_list(spark, scratch, rep):
+    with pytest.raises(KeyError, match="unknown cadence"):
+        rep.load_cadence(read_steering(spark, SF, "replication_control"), "weekly")
+    assert rep.load_list(",,").count() == 0
+    assert written(spark, scratch) == []
