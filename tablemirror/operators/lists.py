@@ -82,6 +82,8 @@ def number_rows(
     segment its offset within its group. The numbered table is checkpointed once, so the
     range bounds, the local numbers and the offsets all refer to one materialised layout.
     ``by`` groups compare NULL as one group. Rows equal in (by, order) get adjacent numbers.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``; size it to the data (see
+    :func:`tablemirror.session.partitions_for`), since AQE does not split explicit ranges.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)

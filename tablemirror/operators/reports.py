@@ -31,14 +31,18 @@ def duplicate_ids(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def shared_values(df: DataFrame, value: str, holder: str, count_name: str, list_name: str) -> DataFrame:
+def shared_values(
+    df: DataFrame, value: str, holder: str, count_name: str, list_name: str, partitions: int | None = None
+) -> DataFrame:
     """Values held by two or more rows, with the holders joined in code-point order.
 
     Lists and counts come from one segment-wise pass of :func:`ordered_concat`, so a value
     held by a third of all rows is still sorted by many tasks.
     """
     held = df.where(F.col(quoted(value)).isNotNull())
-    lists = ordered_concat(held, F.col(quoted(holder)), F.col(quoted(holder)), [value], ",", list_name, count_name=count_name)
+    lists = ordered_concat(
+        held, F.col(quoted(holder)), F.col(quoted(holder)), [value], ",", list_name, partitions=partitions, count_name=count_name
+    )
     return lists.where(F.col(count_name) >= 2)
 
 

@@ -37,7 +37,7 @@ from tablemirror.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast,
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
 from tablemirror.plans import student as stu
 from tablemirror.plans.replication import Dictionary, Replicator
-from tablemirror.session import new_run_folder
+from tablemirror.session import new_run_folder, partitions_for
 from tablemirror.sources.catalog import SOURCE_TABLES, SourceCatalog, read_steering
 from tablemirror.sources.store import ReplicaStore
 from tablemirror.streaming import incremental as inc
@@ -334,7 +334,8 @@ def enrollment_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("ENR_LAST_MODIFIED").asc_nulls_first(),
         F.col("ENR_OID").asc_nulls_first(),
     ]
-    return number_rows(enr, ["ENR_STD_OID"], order)
+    parts = partitions_for(spark, _catalog(spark, source_dir).size_bytes("student_enrollment"))
+    return number_rows(enr, ["ENR_STD_OID"], order, partitions=parts)
 
 
 # -- summaries ---------------------------------------------------------------------------------
@@ -390,7 +391,11 @@ def duplicate_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_student_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Local student numbers shared by several students, with the students holding each."""
-    return reports.shared_values(_read(spark, source_dir, "student"), "STD_ID_LOCAL", "STD_OID", "students", "student_ids")
+    cat = _catalog(spark, source_dir)
+    return reports.shared_values(
+        cat.read("student"), "STD_ID_LOCAL", "STD_OID", "students", "student_ids",
+        partitions=partitions_for(spark, cat.size_bytes("student")),
+    )
 
 
 def split_to_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,9 +411,10 @@ def alert_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def school_student_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per home school, its students' display names upper-cased, in name order."""
-    student = _read(spark, source_dir, "student")
+    cat = _catalog(spark, source_dir)
     return ordered_concat(
-        student, F.upper("STD_NAME_VIEW"), F.lower("STD_NAME_VIEW"), ["STD_SKL_OID"], ",", "names"
+        cat.read("student"), F.upper("STD_NAME_VIEW"), F.lower("STD_NAME_VIEW"), ["STD_SKL_OID"], ",", "names",
+        partitions=partitions_for(spark, cat.size_bytes("student")),
     )
 
 

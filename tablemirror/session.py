@@ -64,6 +64,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def partitions_for(spark: SparkSession, stored_bytes: int, target_bytes: int = 256 * 2**20) -> int:
+    """Partitions for an explicitly partitioned shuffle of data taking ``stored_bytes`` on
+    storage: one per ``target_bytes``, and never fewer than ``spark.sql.shuffle.partitions``.
+    (AQE coalesces small partitions but does not split the ones of an explicit count.)"""
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-stored_bytes // target_bytes))
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A new, never used folder under the shared root for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

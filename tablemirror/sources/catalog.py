@@ -134,6 +134,10 @@ class SourceCatalog:
         single = f"{self.root}/{name}.parquet"
         return single if fs.exists(self.spark, single) else f"{self.root}/{name}"
 
+    def size_bytes(self, name: str) -> int:
+        """Bytes the table takes on storage (compressed Parquet)."""
+        return fs.size_bytes(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns, in declared order; the file schema is
         checked once per catalog (DataFrames are immutable, so the frame is reused)."""

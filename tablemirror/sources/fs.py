@@ -21,6 +21,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder, recursively), in one call."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``, sorted; empty when ``path`` does not exist."""
     fs, hpath = _fs(spark, path)
