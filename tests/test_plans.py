@@ -62,3 +62,17 @@ def test_reports_have_partial_aggregation(spark):
         text = plan(job(spark, data("sf0.01")))
         assert "partial_" in text, job.__name__
         assert "BatchEvalPython" not in text
+
+
+def test_hot_group_operators_range_partition(spark):
+    from pyspark.sql import functions as F
+
+    from tablemirror.operators.lists import number_rows, ordered_concat
+
+    df = SourceCatalog(spark, data("sf0.01")).read("student_enrollment").select("ENR_STD_OID", "ENR_OID")
+    concat = plan(ordered_concat(df, F.col("ENR_OID"), F.col("ENR_OID"), ["ENR_STD_OID"], partitions=16))
+    assert "rangepartitioning" in concat.lower()
+    numbered = number_rows(df, ["ENR_STD_OID"], [F.col("ENR_OID").asc()], partitions=16)
+    text = plan(numbered)
+    assert "ExistingRDD" in text          # the numbered layout is read from its checkpoint
+    assert "Window" in text and "SortMergeJoin" in text
