@@ -143,3 +143,23 @@ def dangling_references(child: DataFrame, column: str, target: DataFrame, target
         F.coalesce(F.sum("_i"), F.lit(0)).cast("long").alias("dangling_ids"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("null_rows"),
     )
+
+
+def changed_values(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per key and column, the values that differ between two snapshots of one table.
+
+    Rows are matched on ``key`` (a full outer join, so keys present on one side only show
+    every column as changed from or to NULL); values compare exactly, NULL equal to NULL,
+    and are reported as text. Output: key, column_name, before, after.
+    """
+    b = before.select(F.col(quoted(key)).alias("_kb"), *[F.col(quoted(c)).cast("string").alias(f"_b{i}") for i, c in enumerate(columns)])
+    a = after.select(F.col(quoted(key)).alias("_ka"), *[F.col(quoted(c)).cast("string").alias(f"_a{i}") for i, c in enumerate(columns)])
+    joined = b.join(a, F.col("_kb") == F.col("_ka"), "full_outer")
+    changes = F.array(*[
+        F.when(~F.col(f"_b{i}").eqNullSafe(F.col(f"_a{i}")) | F.col("_kb").isNull() | F.col("_ka").isNull(),
+               F.struct(F.lit(c).alias("column_name"), F.col(f"_b{i}").alias("before"), F.col(f"_a{i}").alias("after")))
+        for i, c in enumerate(columns)
+    ])
+    return joined.select(
+        F.coalesce("_kb", "_ka").alias(key), F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("_c")
+    ).select(key, "_c.column_name", "_c.before", "_c.after")

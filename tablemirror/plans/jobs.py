@@ -279,6 +279,25 @@ def student_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_safe_names(written.select(*[F.col(quoted(c)) for c in _OUTPUT_SLOTS]))
 
 
+# The run date of the following nightly run, compared with the default one.
+NEXT_RUN = stu.EnrichmentParams(as_of="2024-06-17", loaded_at="2025-01-07 07:00:00")
+
+
+def enrichment_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What two nightly enrichments changed: the snapshot is written for one run date, then
+    replaced for the next, and the two stored versions are compared column by column
+    (the load time, which changes on every run, is left out)."""
+    store = _store(spark, "enrichment-changes")
+    tables = tuple(_inputs(spark, source_dir))
+    enrich_and_write(store, tables, PARAMS)
+    enrich_and_write(store, tables, NEXT_RUN)
+    first, second = store.versions("student_snapshot")[-2:]
+    compared = [n for n, _ in stu.STUDENT_SLOTS if n != stu.LOAD_TIME_SLOT]
+    return reports.changed_values(
+        store.read("student_snapshot", first), store.read("student_snapshot", second), "STD_OID", compared
+    )
+
+
 def lookup_miss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students the person and school lookup cannot enrich, and which side is missing."""
     student, person, school, _, _ = _inputs(spark, source_dir)
