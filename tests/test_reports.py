@@ -7,7 +7,7 @@ def test_changed_values(spark):
     # made up for the test: two snapshots of a tiny table
     before = spark.createDataFrame([("k1", "a", 1), ("k2", None, 2), ("k3", "c", 3)], "id string, s string, n int")
     after = spark.createDataFrame([("k1", "a", 1), ("k2", "b", 2), ("k4", "d", None)], "id string, s string, n int")
-    got = sorted(tuple(r) for r in changed_values(before, after, "id", ["s", "n"]).collect())
+    got = sorted((tuple(r) for r in changed_values(before, after, "id", ["s", "n"]).collect()), key=str)
     assert got == sorted([
         ("k2", "s", None, "b"),
         ("k3", "s", "c", None), ("k3", "n", "3", None),
