@@ -47,13 +47,20 @@ def glob_escape(path: str) -> str:
     return "".join("\\" + ch if ch in "\\{}[]*?" else ch for ch in path)
 
 
-def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+def glob_parents(spark: SparkSession, pattern: str, levels: int = 1) -> list[str]:
+    """Names of the folders ``levels`` above the files that match ``pattern``, distinct and
+    sorted (one listing call)."""
     fs, hpath = _fs(spark, pattern)
     found = fs.globStatus(hpath)
     if found is None:
         return []
-    return sorted(st.getPath().getParent().getName() for st in found)
+    names = set()
+    for st in found:
+        p = st.getPath()
+        for _ in range(levels):
+            p = p.getParent()
+        names.add(p.getName())
+    return sorted(names)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

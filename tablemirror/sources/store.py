@@ -49,16 +49,13 @@ class ReplicaStore:
     def versions(self, name: str) -> list[str]:
         """Names of the table's committed versions, oldest first (earlier contents are kept,
         so a replica can be read as it was after any earlier run)."""
-        base = self.table_path(name)
-        return [v for v in fs.list_dirs(self.spark, base) if v.startswith("v") and self._committed_segments(f"{base}/{v}")]
+        pattern = f"{fs.glob_escape(self.table_path(name))}/v*/s*/{_SUCCESS}"
+        return fs.glob_parents(self.spark, pattern, levels=2)
 
     def current_version(self, name: str) -> str | None:
         """Path of the newest version with a committed segment, or None."""
-        base = self.table_path(name)
-        for version in reversed(fs.list_dirs(self.spark, base)):
-            if version.startswith("v") and self._committed_segments(f"{base}/{version}"):
-                return f"{base}/{version}"
-        return None
+        versions = self.versions(name)
+        return f"{self.table_path(name)}/{versions[-1]}" if versions else None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
