@@ -20,6 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemirror.sources import fs
 
@@ -108,6 +109,29 @@ class ReplicaStore:
         # Spark treats read paths as glob patterns, so the literal folder names are escaped
         return self.spark.read.parquet(*[fs.glob_escape(p) for p in self._committed_segments(version)])
 
+    def history(self, name: str) -> DataFrame:
+        """One row per committed version, oldest first: version, written_at (from the
+        version's stamp, UTC), row_count, column_count. Counting reads only Parquet footers'
+        row-group metadata; all versions are counted in one Spark job."""
+        parts = []
+        for v in self.versions(name):
+            df = self.read(name, v)
+            stamp_ns = int(v[1:].split("-", 1)[0])
+            parts.append(
+                df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                    F.lit(v).alias("version"),
+                    F.timestamp_seconds(F.lit(stamp_ns / 1e9)).cast("timestamp_ntz").alias("written_at"),
+                    "row_count",
+                    F.lit(len(df.columns)).alias("column_count"),
+                )
+            )
+        if not parts:
+            raise FileNotFoundError(f"no committed replica of {name!r} under {self.root}")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.orderBy("version")
+
     # -- restartable runs ---------------------------------------------------------------
     def _run_path(self, run_id: str) -> str:
         return f"{self.root}/_runs/{run_id}"

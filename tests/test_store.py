@@ -74,3 +74,12 @@ def test_earlier_versions_stay_readable(spark, scratch):
     assert store.read("t", second).count() == 5 == store.read("t").count()
     with pytest.raises(FileNotFoundError):
         store.read("t", "v-missing")
+
+
+def test_history_lists_versions_with_sizes(spark, scratch):
+    store = ReplicaStore(spark, scratch)
+    store.replace(spark.range(3), "t")
+    store.replace(spark.range(5).selectExpr("id", "id * 2 AS x"), "t")
+    rows = store.history("t").collect()
+    assert [(r.row_count, r.column_count) for r in rows] == [(3, 1), (5, 2)]
+    assert rows[0].written_at <= rows[1].written_at
