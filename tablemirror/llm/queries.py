@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import token_files
+from tablemirror.llm import languages, pieces, token_files
 from tablemirror.session import new_run_folder
 
 
@@ -32,3 +32,31 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         "part", "seq", "segment_offset", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
     return token_files.with_starts(digests, segments).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+#: Whole labelled texts per language from which the language model learns.
+TEXTS_PER_LANGUAGE = 120
+
+
+def language_model(docs: DataFrame) -> languages.Model:
+    """Fit on a bounded sample of labelled documents outside the held-out fifth."""
+    return languages.fit(languages.labelled_sample(docs, ~held_out(), TEXTS_PER_LANGUAGE))
+
+
+def held_out() -> Column:
+    """Documents kept from training, a fifth by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, with its score and whether the document was held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = languages.identify_languages(docs, language_model(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def piece_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's piece ids, and the checksum of the text decoded from them."""
+    model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    encoded = pieces.encode_pieces(read_table(spark, sf_dir, "documents"), model)
+    return pieces.decode_pieces(encoded, model).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
