@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import languages, pieces, token_files
+from tablemirror.llm import languages, pieces, private_data, token_files
 from tablemirror.session import new_run_folder
 
 
@@ -60,3 +60,13 @@ def piece_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
     encoded = pieces.encode_pieces(read_table(spark, sf_dir, "documents"), model)
     return pieces.decode_pieces(encoded, model).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind surrogates, from the session; a set default keeps test runs repeatable."""
+    return spark.conf.get("spark.tablemirror.surrogateKey", "for tests only")
+
+
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    return private_data.replace_private_data(read_table(spark, sf_dir, "documents"), surrogate_key(spark))
