@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import languages, pieces, private_data, token_files
+from tablemirror.llm import languages, pieces, private_data, similar_documents, token_files
 from tablemirror.session import new_run_folder
 
 
@@ -70,3 +70,8 @@ def surrogate_key(spark: SparkSession) -> str:
 def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with personal data and secrets replaced by surrogates."""
     return private_data.replace_private_data(read_table(spark, sf_dir, "documents"), surrogate_key(spark))
+
+
+def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by 90 percent of shared three-word shingles."""
+    return similar_documents.similar_documents(read_table(spark, sf_dir, "documents"), size=3, percent=90)
