@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import languages, pieces, private_data, similar_documents, token_files
+from tablemirror.llm import languages, nearest_vectors, pieces, private_data, similar_documents, similar_vectors, token_files
 from tablemirror.session import new_run_folder
 
 
@@ -75,3 +75,14 @@ def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by 90 percent of shared three-word shingles."""
     return similar_documents.similar_documents(read_table(spark, sf_dir, "documents"), size=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors, by integer inner product, of every fiftieth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate vectors: links at a cosine of 0.95 or more and the groups they form."""
+    return similar_vectors.similar_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
