@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import languages, nearest_vectors, pieces, private_data, similar_documents, similar_vectors, token_files
+from tablemirror.llm import languages, mixing, nearest_vectors, pieces, private_data, similar_documents, similar_vectors, token_files
 from tablemirror.session import new_run_folder
 
 
@@ -86,3 +86,23 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate vectors: links at a cosine of 0.95 or more and the groups they form."""
     return similar_vectors.similar_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
+
+
+#: Target weights of text forms and languages; sources within them count alike.
+FORM_WEIGHTS = {"note": 1, "article": 4, "long": 3}
+LANGUAGE_WEIGHTS = {"en": 4, "de": 2, "fr": 2, "es": 2}
+BUDGET_SHARE = 0.9
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """How often each document is used when forms of text, languages and sources are balanced."""
+    length = F.length("text")
+    form = F.when(length < 1000, "note").when(length < 10_000, "article").when(length.isNotNull(), "long")
+    levels = [mixing.Level("form", form, FORM_WEIGHTS), mixing.Level("lang", F.col("lang"), LANGUAGE_WEIGHTS), mixing.Level("source", F.col("source"))]
+    words = length - F.length(F.translate("text", " \n\t", "")) + 1
+    return mixing.mix_sources(docs, levels, words, BUDGET_SHARE)
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with the number of epochs that the target mix gives them."""
+    return mixed_documents(read_table(spark, sf_dir, "documents")).drop("text")
