@@ -26,6 +26,11 @@ from tablemirror.llm.shingles import shingle_sets
 #: Shingles are counted in this many bins (a power of two), over all documents.
 BINS_LOG2 = 20
 CHUNK = 1 << 12
+#: Bytes of a shingle's hash that are compared: two sets of a thousand shingles hold two different
+#: ones with equal hashes once in a million pairs, and that matters only at the very threshold.
+KEPT_BYTES = 5
+#: Ids of documents to fetch that are broadcast (8 bytes each); more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def bin_of(shingles: np.ndarray) -> np.ndarray:
@@ -100,14 +105,20 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch["text"], size)]
+            found = [s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes() for s in shingle_sets(batch["text"], size)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
+    def numbers(kept: pa.Scalar) -> np.ndarray:
+        parts = np.frombuffer(kept.as_buffer(), np.uint8).reshape(-1, KEPT_BYTES)
+        whole = np.zeros((len(parts), 8), np.uint8)
+        whole[:, :KEPT_BYTES] = parts
+        return whole.view(">u8").ravel().astype(np.uint64)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b in zip(batch["left"], batch["right"], strict=True):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                x, y = numbers(a), numbers(b)
                 union = np.sort(np.concatenate([x, y]))
                 both = int(np.count_nonzero(union[1:] == union[:-1]))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
@@ -115,8 +126,9 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingles = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id bigint, shingles binary"), "shingle-sets")
-    left, right = (shingles.select(F.col("doc_id").alias(k), F.col("shingles").alias(s)) for k, s in (("a", "left"), ("b", "right")))
+    wanted = F.broadcast(wanted) if 2 * pairs.count() <= BROADCAST_IDS else wanted
+    shingles = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id bigint, shingles binary")
+    left, right = (shingles.select(F.col("doc_id").alias(k), F.col("shingles").alias(s)) for k, s in (("a", "left"), ("b", "right")))  # hashing twice costs less than keeping the sets
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -135,22 +147,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     members = sets.select("id", "group", "n")
     # one posting per group and prefix shingle; the group's smallest member stands for it
     groups = sets.groupBy("group").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    postings = groups.select("id", "group", "n", F.explode("prefix").alias("shingle"))
+    postings = groups.select("id", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("id").alias("hub"), F.min_by("n", "id").alias("hub_n"), F.count("*").alias("groups")).where("groups > 1")
     postings = stored(postings.join(shared, "shingle"), "postings")
     fits = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
 
-    hubs = members.join(members.groupBy("group").agg(F.min("id").alias("hub")), "group").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    members = stored(members.join(groups.select("group", F.col("id").alias("hub")), "group").select("id", "hub", "n"), "members")
+    hubs = members.select(F.col("id").alias("a"), F.col("hub").alias("b"))
     hubs = hubs.unionByName(postings.withColumn("other_n", F.col("hub_n")).where(fits).select(F.col("id").alias("a"), F.col("hub").alias("b")))
     first = stored(verified(hubs.where("a <> b").distinct(), docs, size, percent), "links")
 
     found = components(first)
-    place = members.join(found, members.id == found.node, "left").select("id", "group", "n", F.coalesce("component", "id").alias("component"))
+    place = members.join(found, members.id == found.node, "left").select("id", "hub", "n", F.coalesce("component", "id").alias("component"))
     place = stored(place, "places")
     # members of all groups that share a shingle, or a group, and are not yet connected
-    listed = postings.select("group", "shingle").join(place, "group").select("shingle", "id", "n", "component")
-    alone = place.join(place.groupBy("group").agg(F.count_distinct("component").alias("parts")).where("parts > 1"), "group").select(F.col("group").alias("shingle"), "id", "n", "component")
-    listed = stored(listed.select(F.col("shingle").cast("long").alias("shingle"), "id", "n", "component").unionByName(alone), "members")
+    listed = postings.select(F.col("id").alias("hub"), F.col("shingle").cast("long").alias("shingle")).join(place, "hub").drop("hub")
+    parted = place.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hub")
+    alone = place.join(parted, "hub").select((-F.col("hub") - (1 << 32)).alias("shingle"), "id", "n", "component")
+    listed = stored(listed.unionByName(alone), "postings-by-place")
     other = listed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
     apart = listed.join(other, "shingle").where(f"component < other_component AND {fits}").select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     second = verified(apart, docs, size, percent)
