@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import languages, mixing, nearest_vectors, pieces, private_data, repeated_bytes, similar_documents, similar_vectors, token_files
+from tablemirror.llm import languages, mixing, nearest_vectors, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, similar_vectors, token_files
 from tablemirror.session import new_run_folder
 
 
@@ -111,3 +111,8 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unrepeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     return repeated_bytes.remove_repeated_bytes(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def unrepeated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the parts that nearly repeat an earlier one."""
+    return similar_paragraphs.remove_similar_paragraphs(read_table(spark, sf_dir, "documents"))
