@@ -3,7 +3,8 @@
 Every window of ``WINDOW`` bytes is represented by one *anchor*: the string of ``SEED`` bytes in it
 with the smallest hash. Equal windows have equal anchors, so a window whose anchor occurs once is
 unique. Neighbouring windows mostly share an anchor, so there are few; only stretches of text
-around repeated anchors are moved, those of one anchor to the same task, which compares their windows.
+around repeated anchors matter. If all stretches around an anchor are the same, as inside copies, their
+digests settle it; the others go to one task per anchor, which compares their windows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tablemirror.llm.scratch import stored
 from tablemirror.llm.shingles import mixed, powers
 
 WINDOW = 400
-SEED = 200
+SEED = 100
 CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bits of the table of repeated anchors that every task gets (16 MB), whatever the input.
 TABLE_LOG2 = 27
@@ -137,8 +138,14 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["doc_id", "start", "anchor", "stretch", "text"])
 
     found = stored(texts.mapInArrow(stretches, "doc_id bigint, start bigint, anchor bigint, stretch binary, text binary"), "stretches")
-    distinct = found.groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.first("text").alias("text"), F.count("*").alias("copies"))
-    again = distinct.select("anchor", "stretch", "text", "copies").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated_windows, "stretch binary, first bigint, last bigint")
+    windows = F.octet_length("text") - WINDOW
+    known = found.withColumn("last", windows).groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.first("last").cast("long").alias("last"), F.count("*").alias("copies"))
+    known = stored(known, "distinct-stretches")
+    mixed_anchors = stored(known.groupBy("anchor").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("low < high").select("anchor"), "mixed-anchors")
+    settled = known.where("copies > 1").join(mixed_anchors, "anchor", "left_anti").select("stretch", F.lit(0).cast("long").alias("first"), "last")
+    open_ones = found.join(mixed_anchors, "anchor", "left_semi").groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.first("text").alias("text"), F.count("*").alias("copies"))
+    again = open_ones.select("anchor", "stretch", "text", "copies").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated_windows, "stretch binary, first bigint, last bigint")
+    again = again.unionByName(settled)
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + WINDOW).alias("end"))
     spans = found.select("doc_id", "start", "stretch").join(again, "stretch").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, RESULT)
