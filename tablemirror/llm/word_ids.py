@@ -38,10 +38,10 @@ class WordIds(dict):
         self.characters = byte_characters()
 
     def __missing__(self, word: str) -> bytes:
-        lower = word.lower()
+        lower = word.lower()  # but for a final sigma, which the tokenizer does not know
         if word[-1] in ",." and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif not (word.isalpha() and lower.isalpha() and unicodedata.is_normalized("NFC", word)):
+        elif "Σ" in word or not (word.isalpha() and lower.isalpha() and unicodedata.is_normalized("NFC", word)):
             ids = self._ids(word)
         elif lower != word:
             ids = self[lower]
