@@ -47,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command == "load" and args.cadence and args.limit is not None:
+        _parser().error("--limit does not apply to a scheduled load (--cadence)")
     spark = SparkSession.builder.appName(f"tablemirror-{args.command}").getOrCreate()
     from tablemirror.plans import jobs
     from tablemirror.plans import student as stu
@@ -62,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.cadence:
             manifest = rep.load_cadence(read_steering(spark, args.source, "replication_control"), args.cadence, run_id=args.run_id)
         elif args.tables:
-            manifest = rep.load(args.tables.split(","), limit=args.limit, run_id=args.run_id)
+            manifest = rep.load([t for t in args.tables.split(",") if t.strip()], limit=args.limit, run_id=args.run_id)
         else:
             manifest = rep.load_all(limit=args.limit, run_id=args.run_id)
         manifest.show(truncate=False)
@@ -80,7 +82,9 @@ def main(argv: list[str] | None = None) -> int:
         written = jobs.enrich_and_write(store, tables, params, cols)
         print(f"student_snapshot: {written.count()} rows")
     else:
-        result = getattr(jobs, args.job)(spark, args.source)
+        # a few jobs share their name with the operator they apply
+        job = getattr(jobs, f"{args.job}_job", None) or getattr(jobs, args.job)
+        result = job(spark, args.source)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

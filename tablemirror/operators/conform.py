@@ -84,12 +84,6 @@ def rename_columns(df: DataFrame, table: str, fields: list) -> DataFrame:
     return apply_rules(df, plan_columns(table, df.schema, fields, select=False, rename=True), collation=None)
 
 
-def conform_table(df: DataFrame, table: str, fields: list, collation: str = CASE_INSENSITIVE) -> DataFrame:
-    """Keep active fields, give them their dictionary names and make non-key text compare
-    without case: the projection a replica is written with."""
-    return apply_rules(df, plan_columns(table, df.schema, fields), collation=collation)
-
-
 def collated_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner") -> DataFrame:
     """Equi-join on text compared ignoring case and trailing spaces.
 

@@ -157,11 +157,11 @@ def plan_columns(
         active = [f for f in matches if f.active]
         kept = (not select) or (not fields) or bool(active)
         output, renamed = sf.name, False
+        labels = {f.label for f in matches if f.label is not None}
+        if rename and len(labels) > 1:
+            raise DictionaryError(f"{table}.{sf.name}: field has more than one label {sorted(labels)}")
         if rename and active:
-            labels = {f.label for f in active}
             named = {clean_label_text(f.label) for f in active if is_rename_label_text(f.label)}
-            if named and len(labels) > 1:
-                raise DictionaryError(f"{table}.{sf.name}: field has more than one label {sorted(map(str, labels))}")
             if named:
                 output, renamed = named.pop(), True
         rules.append(ColumnRule(pos, sf.name, sf.dataType, kept, output if kept else None, renamed))

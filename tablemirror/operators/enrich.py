@@ -20,23 +20,6 @@ class DuplicateKeyError(ValueError):
     """A lookup key occurs more than once, so an update would be ambiguous."""
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """(key, rows) for every non-null key value on more than one row."""
-    return (
-        df.where(F.col(quoted(key)).isNotNull())
-        .groupBy(F.col(quoted(key)).alias("key"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
-    )
-
-
-def require_unique(df: DataFrame, key: str, table: str) -> None:
-    """Fail when ``key`` repeats; scans only the key column, with map-side pre-aggregation."""
-    dup = duplicate_keys(df.select(quoted(key)), key).limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"{table}.{key}: id {dup[0]['key']!r} occurs {dup[0]['rows']} times")
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A lookup table joined to the target on ``target_key = key``."""
@@ -57,7 +40,7 @@ def update_from_lookup(target: DataFrame, lookups: list[Lookup], assignments: di
     ``assignments`` maps a target column to (lookup name, lookup column). A target row is
     updated only when *every* lookup matches it (inner-join semantics); then each assigned
     column takes the lookup's value, NULL included. Otherwise all assigned columns keep
-    their value. Lookup keys must be unique (see :func:`require_unique`).
+    their value. Lookup keys must be unique.
 
     A row with a NULL in any lookup key cannot match, so such rows bypass the joins and are
     added back unchanged: a key that is NULL on a third of the rows never piles those rows

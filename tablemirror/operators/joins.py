@@ -10,8 +10,10 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` provably has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` provably has at most ``max_rows`` rows .
+
+    Counted per task from the files' footers; a limit would send rows through one task."""
+    return df.count() <= max_rows
 
 
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
@@ -21,8 +23,7 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df`` as is.
 
-    The bound is checked by counting at most ``max_rows + 1`` rows (a cheap scan of a lookup
-    table). Beyond it the join is left to Catalyst and AQE, which shuffle both sides and
+    The bound is checked by counting the rows. Beyond it the join is left to Catalyst and AQE, which shuffle both sides and
     split skewed partitions.
     """
     return broadcast_if(df, fits_broadcast(df, max_rows))

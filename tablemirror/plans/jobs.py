@@ -10,7 +10,7 @@ ASCII letter, digit or '_' replaced by '_'; the written tables keep the dictiona
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,9 +138,9 @@ def append_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the 2019 enrolments, then append those of 2019 and 2020, keeping duplicates."""
     store = _store(spark, "append-rows")
     enr = _read(spark, source_dir, "student_enrollment")
-    year = F.year("ENR_ENROLLMENT_DATE")
-    store.replace(enr.where(year == 2019), "student_enrollment")
-    store.append(enr.where(year.isin(2019, 2020)), "student_enrollment")
+    # date bounds reach the scan, which a year taken from the date would not
+    store.replace(enr.where("ENR_ENROLLMENT_DATE BETWEEN DATE'2019-01-01' AND DATE'2019-12-31'"), "student_enrollment")
+    store.append(enr.where("ENR_ENROLLMENT_DATE BETWEEN DATE'2019-01-01' AND DATE'2020-12-31'"), "student_enrollment")
     return store.read("student_enrollment")
 
 
@@ -243,9 +243,9 @@ def _one_step(spark: SparkSession, source_dir: str, step: str, columns: list[str
     student, person, school, ssk, enr = _inputs(spark, source_dir)
     small_school = None
     if step == "lookup":
-        small_school = stu.check_lookup_keys(person, school, stu.StudentColumns()) <= BROADCAST_ROW_LIMIT
+        small_school = stu.check_lookup_keys(student, person, school, stu.StudentColumns()) <= BROADCAST_ROW_LIMIT
     snap = stu.student_snapshot(student, PARAMS.loaded_at)
-    out = stu.enrich_snapshot(snap, person, school, ssk, enr, PARAMS, steps=(step,), small_school=small_school)
+    out = stu.updated_slots(snap, person, school, ssk, enr, PARAMS, steps=(step,), small_school=small_school)
     return with_safe_names(out.select(*[F.col(quoted(c)) for c in ["STD_OID", *columns]]))
 
 
@@ -313,7 +313,9 @@ def arrival_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def students_per_current_school(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched snapshot summarised by current school code."""
     student, person, school, ssk, enr = _inputs(spark, source_dir)
-    enriched = stu.enrich_student(student, person, school, ssk, enr, PARAMS)
+    small_school = stu.check_lookup_keys(student, person, school, stu.StudentColumns()) <= BROADCAST_ROW_LIMIT
+    snap = stu.student_snapshot(student, PARAMS.loaded_at)
+    enriched = stu.updated_slots(snap, person, school, ssk, enr, PARAMS, small_school=small_school)
     return enriched.groupBy("CurrentSchool").agg(
         F.count(F.lit(1)).alias("students"),
         reports.count_where(F.col("Isidore") == 1).alias("isidore_flagged"),
@@ -539,10 +541,14 @@ def _row_digests(df: DataFrame, side: int) -> DataFrame:
     comparison is exact; NULL fields kept), so equal rows give equal digests and different
     rows collide with probability about 2^-256. Only 32 bytes per row are shuffled.
     """
-    cols = [
-        (plain(c) if isinstance(df.schema[c].dataType, T.StringType) else F.col(quoted(c))).alias(f"c{i}")
-        for i, c in enumerate(df.columns)
-    ]
+    def exact(name: str) -> Column:
+        kind = df.schema[name].dataType
+        if isinstance(kind, T.StringType):
+            return plain(name)
+        # JSON keeps milliseconds only, a timestamp's text all its microseconds
+        return F.col(quoted(name)).cast("string") if isinstance(kind, (T.TimestampType, T.TimestampNTZType)) else F.col(quoted(name))
+
+    cols = [exact(c).alias(f"c{i}") for i, c in enumerate(df.columns)]
     encoded = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     return df.select(F.unhex(F.sha2(encoded, 256)).alias("_row"), F.lit(side).alias("_side"))
 
@@ -634,7 +640,7 @@ def membership_stream_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     folder, store = _stream_folders(spark, "membership-stream")
     stream = _catalog(spark, source_dir).read_stream("student_school")
     inc.collect_flagged_members(stream, _read(spark, source_dir, "school"), store, f"{folder}/checkpoints/flag", PARAMS)
-    return inc.membership_flag(_read(spark, source_dir, "student"), store)
+    return inc.membership_flag(_read(spark, source_dir, "student"), store, PARAMS)
 
 
 def hourly_stream_replication(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ join on the student id.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -196,16 +197,16 @@ def arrival_update(narrow: DataFrame, enrollments: DataFrame, cols: StudentColum
     )
 
 
-def check_lookup_keys(person: DataFrame, school: DataFrame, cols: StudentColumns) -> int:
-    """The lookup update is undefined for repeated ids: fail before anything is written.
+def check_lookup_keys(student: DataFrame, person: DataFrame, school: DataFrame, cols: StudentColumns) -> int:
+    """The update is undefined for repeated ids, students' included: fail before anything is written.
 
-    One job over the two key columns only, with map-side partial counts. Returns the number
+    One job over the three key columns only, with map-side partial counts. Returns the number
     of school rows, which the same pass counts, so the school lookup's broadcast is decided
     on a proven size without another job.
     """
-    keys = person.select(F.lit("person").alias("table"), F.col(quoted(cols.person["key"])).alias("key")).unionByName(
-        school.select(F.lit("school").alias("table"), F.col(quoted(cols.school["key"])).alias("key"))
-    )
+    tables = {"student": (student, cols.student), "person": (person, cols.person), "school": (school, cols.school)}
+    parts = [df.select(F.lit(name).alias("table"), F.col(quoted(roles["key"])).alias("key")) for name, (df, roles) in tables.items()]
+    keys = reduce(DataFrame.unionByName, parts)
     per_key = keys.groupBy("table", "key").agg(F.count(F.lit(1)).alias("rows"))
     stats = per_key.groupBy("table").agg(
         F.max(F.when(F.col("key").isNotNull(), F.col("rows"))).alias("most"),
@@ -213,28 +214,27 @@ def check_lookup_keys(person: DataFrame, school: DataFrame, cols: StudentColumns
         F.sum("rows").alias("total"),
     )
     found = {r["table"]: r for r in stats.collect()}
-    for table in ("person", "school"):
+    for table in tables:
         r = found.get(table)
         if r is not None and r["most"] is not None and r["most"] > 1:
             raise DuplicateKeyError(f"{table}: id {r['example']!r} occurs {r['most']} times")
     return int(found["school"]["total"]) if "school" in found else 0
 
 
-def enrich_snapshot(
+def updated_slots(
     snapshot: DataFrame,
-    person: DataFrame,
-    school: DataFrame,
-    memberships: DataFrame,
-    enrollments: DataFrame,
+    person: DataFrame | None,
+    school: DataFrame | None,
+    memberships: DataFrame | None,
+    enrollments: DataFrame | None,
     params: EnrichmentParams = EnrichmentParams(),
     cols: StudentColumns = StudentColumns(),
     steps: tuple[str, ...] = ("lookup", "membership", "arrival"),
     small_school: bool | None = None,
 ) -> DataFrame:
-    """Apply the enrichment steps to a snapshot; rows and column order stay those of the
-    snapshot. ``steps`` picks a subset (each step reads only source tables). ``small_school``
-    says whether the school table is proven small enough to broadcast (checked here when
-    not given)."""
+    """The student id and the enrichment slots of every snapshot row after the given steps (each
+    reads only source tables). ``small_school`` says whether the school table is proven small
+    enough to broadcast (checked here when not given)."""
     narrow = _narrow(snapshot, cols)
     if small_school is None:
         small_school = fits_broadcast(school) if ("lookup" in steps or "membership" in steps) else False
@@ -244,8 +244,24 @@ def enrich_snapshot(
         narrow = arrival_update(narrow, enrollments, cols, params)
     if "membership" in steps:
         narrow = membership_flag(narrow, memberships, school, cols, params, small_school)
+    return narrow.select(F.col(quoted(cols.student["key"])), *[F.col(quoted(n)) for n in UPDATED_SLOTS])
+
+
+def enrich_snapshot(
+    snapshot: DataFrame,
+    person: DataFrame | None,
+    school: DataFrame | None,
+    memberships: DataFrame | None,
+    enrollments: DataFrame | None,
+    params: EnrichmentParams = EnrichmentParams(),
+    cols: StudentColumns = StudentColumns(),
+    steps: tuple[str, ...] = ("lookup", "membership", "arrival"),
+    small_school: bool | None = None,
+) -> DataFrame:
+    """The wide snapshot with the slots of :func:`updated_slots`; rows and column order stay."""
     key = cols.student["key"]
-    updates = narrow.select(F.col(quoted(key)).alias("_key"), *[F.col(quoted(n)) for n in UPDATED_SLOTS])
+    updates = updated_slots(snapshot, person, school, memberships, enrollments, params, cols, steps, small_school)
+    updates = updates.withColumnRenamed(key, "_key")
     base = snapshot.drop(*UPDATED_SLOTS)
     joined = base.join(updates, base[quoted(key)] == updates["_key"], "inner")
     return joined.select(*[F.col(quoted(c)) for c in snapshot.columns])
@@ -261,7 +277,7 @@ def enrich_student(
     cols: StudentColumns = StudentColumns(),
 ) -> DataFrame:
     """Build the snapshot from ``student`` and enrich it (fails on repeated lookup ids)."""
-    school_rows = check_lookup_keys(person, school, cols)
+    school_rows = check_lookup_keys(student, person, school, cols)
     snapshot = student_snapshot(student, params.loaded_at)
     return enrich_snapshot(
         snapshot, person, school, memberships, enrollments, params, cols, small_school=school_rows <= BROADCAST_ROW_LIMIT

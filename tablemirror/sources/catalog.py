@@ -143,7 +143,8 @@ class SourceCatalog:
         checked once per catalog (DataFrames are immutable, so the frame is reused)."""
         if name not in self._frames:
             declared = self.schemas[name]
-            df = self.spark.read.parquet(fs.glob_escape(self.path(name)))
+            # all part files' footers are merged, so a column that any file adds or mistypes shows
+            df = self.spark.read.option("mergeSchema", "true").parquet(fs.glob_escape(self.path(name)))
             check_schema(name, df.schema, declared)
             self._frames[name] = df.select(*[df[f"`{f.name}`"] for f in declared.fields])
         return self._frames[name]

@@ -64,6 +64,8 @@ class ReplicaStore:
     # -- writes -------------------------------------------------------------------------
     def _write_segment(self, df: DataFrame, path: str) -> None:
         df.write.mode("errorifexists").parquet(path)
+        if not fs.exists(self.spark, f"{path}/{_SUCCESS}"):
+            raise OSError(f"{path} has no {_SUCCESS} marker, so readers would not see it; enable mapreduce.fileoutputcommitter.marksuccessfuljobs")
 
     def replace(self, df: DataFrame, name: str) -> str:
         """Replace the table's content with ``df``; returns the new version's path.

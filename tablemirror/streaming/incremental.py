@@ -5,13 +5,17 @@ segment named by its batch id; reading merges the segments with the same rule th
 the batch (associative and order independent), so the state after the whole stream equals
 the batch computation over the whole table, whatever the batch sizes or arrival order.
 
-Segments accumulate one per micro-batch; the ``compact*`` functions replace them atomically by
-their merged state. A batch replayed after a compaction may add its rows again, which the
-merge absorbs (latest version, best candidate and flag are all idempotent).
+Segments accumulate one per micro-batch. The stream's own writer, where batches run one at a time,
+replaces them by their merged state every ``COMPACT_EVERY`` batches, and once more at the end of
+a run, so no batch can slip in between. A batch replayed after a compaction may add its rows
+again, which the merge absorbs (latest version, best candidate and interval are all idempotent).
+The ``compact*`` functions must not be called while a stream writes to the same table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +26,21 @@ from tablemirror.plans import student as stu
 from tablemirror.sources.store import ReplicaStore
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Run a foreachBatch query over everything available now, then stop."""
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+COMPACT_EVERY = 50
+
+
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], compacted: Callable[[], None], store: ReplicaStore, table: str, checkpoint: str) -> None:
+    """Run a foreachBatch query over everything available now, then stop and compact."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compacted()
+
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    if store.exists(table):
+        compacted()
 
 
 def _segment(batch_id: int) -> str:
@@ -44,7 +59,7 @@ def upsert_latest_versions(stream: DataFrame, store: ReplicaStore, table: str, k
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append(latest_version(batch, key, version), table, segment=_segment(batch_id))
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, lambda: compact(store, table, key, version), store, table, checkpoint)
 
 
 def read_latest_versions(store: ReplicaStore, table: str, key: str, version: str) -> DataFrame:
@@ -88,7 +103,7 @@ def collect_arrival_candidates(stream: DataFrame, store: ReplicaStore, checkpoin
             F.col(quoted(e["student"])).isNotNull() & F.col(quoted(e["school"])).isNotNull()
         )
         store.append(_best_candidates(rows, params, cols), CANDIDATES, segment=_segment(batch_id))
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, lambda: compact_candidates(store, params, cols), store, CANDIDATES, checkpoint)
 
 
 def compact_candidates(store: ReplicaStore, params: stu.EnrichmentParams = stu.EnrichmentParams(), cols: stu.StudentColumns = stu.StudentColumns()) -> None:
@@ -102,24 +117,23 @@ def arrival_status(student: DataFrame, store: ReplicaStore, params: stu.Enrichme
     candidates = store.read(CANDIDATES) if store.exists(CANDIDATES) else None
     if candidates is None:
         return snap.select(cols.student["key"], "Arrival_Status")
-    out = stu.enrich_snapshot(snap, None, None, None, candidates, params, cols, steps=("arrival",))
+    out = stu.updated_slots(snap, None, None, None, candidates, params, cols, steps=("arrival",))
     return out.select(cols.student["key"], "Arrival_Status")
 
 
 # -- membership flag ----------------------------------------------------------------------------
 
-FLAGGED = "flagged_students"
+FLAGGED = "member_intervals"
 
 
 def collect_flagged_members(stream: DataFrame, school: DataFrame, store: ReplicaStore, checkpoint: str, params: stu.EnrichmentParams = stu.EnrichmentParams(), cols: stu.StudentColumns = stu.StudentColumns()) -> None:
-    """Keep the ids of students with a qualifying membership, as memberships stream in.
+    """Keep the intervals of qualifying memberships, as memberships stream in.
 
-    A qualifying membership is arrived, covers ``as_of`` and is at a school whose name
-    contains the configured text (schools are a small static table, broadcast behind a size
-    check). A flag, once set, is never cleared.
+    A qualifying membership is arrived and at a school whose name contains the configured text
+    (schools are a small static table, broadcast behind a size check). The date is applied on
+    reading, so a stream resumed on a later day flags what the batch job flags for that day.
     """
     m, k = cols.student_school, cols.school
-    day = F.lit(params.as_of).cast("date")
     schools = bounded_broadcast(
         school.where(F.lower(plain(k["name"])).contains(params.school_name_contains.lower())).select(
             F.col(quoted(k["key"])).alias("_skl")
@@ -129,26 +143,27 @@ def collect_flagged_members(stream: DataFrame, school: DataFrame, store: Replica
     def handle(batch: DataFrame, batch_id: int) -> None:
         hits = (
             batch.where(ci_equals(m["status"], params.member_status))
-            .where((F.col(quoted(m["start"])) <= day) & (day <= F.col(quoted(m["end"]))))
+            .where(F.col(quoted(m["start"])) <= F.col(quoted(m["end"])))
             .join(schools, F.col(quoted(m["school"])) == F.col("_skl"), "left_semi")
-            .select(F.col(quoted(m["student"])).alias("student_id"))
+            .select(F.col(quoted(m["student"])).alias("student_id"), F.col(quoted(m["start"])).alias("start"), F.col(quoted(m["end"])).alias("end"))
             .where(F.col("student_id").isNotNull())
             .distinct()
         )
         store.append(hits, FLAGGED, segment=_segment(batch_id))
-    _run(stream, handle, checkpoint)
+    _run(stream, handle, lambda: compact_flags(store), store, FLAGGED, checkpoint)
 
 
 def compact_flags(store: ReplicaStore) -> None:
-    """Replace the collected flags by the distinct flagged ids, atomically."""
+    """Replace the collected intervals by the distinct ones, atomically."""
     store.replace(store.read(FLAGGED).distinct(), FLAGGED)
 
 
-def membership_flag(student: DataFrame, store: ReplicaStore, cols: stu.StudentColumns = stu.StudentColumns()) -> DataFrame:
-    """STD_OID and Isidore for every student, from the collected flags."""
+def membership_flag(student: DataFrame, store: ReplicaStore, params: stu.EnrichmentParams = stu.EnrichmentParams(), cols: stu.StudentColumns = stu.StudentColumns()) -> DataFrame:
+    """STD_OID and Isidore for every student on ``as_of``, from the collected intervals."""
     key = cols.student["key"]
     if not store.exists(FLAGGED):
         return student.select(key, F.lit(None).cast("int").alias("Isidore"))
-    flagged = store.read(FLAGGED).distinct().withColumn("_hit", F.lit(1))
+    day = F.lit(params.as_of).cast("date")
+    flagged = store.read(FLAGGED).where((F.col("start") <= day) & (day <= F.col("end"))).select("student_id").distinct().withColumn("_hit", F.lit(1))
     joined = student.select(key).join(flagged, F.col(quoted(key)) == F.col("student_id"), "left")
     return joined.select(key, F.col("_hit").cast("int").alias("Isidore"))

@@ -161,6 +161,12 @@ def test_replica_names_for_the_enrichment():
 
 def test_repeated_school_id_fails_and_school_rows_are_counted(spark, world):
     students, persons, schools, members, enrols = world
-    assert stu.check_lookup_keys(persons, schools, stu.StudentColumns()) == 2
+    assert stu.check_lookup_keys(students, persons, schools, stu.StudentColumns()) == 2
     with pytest.raises(DuplicateKeyError, match="school: id 'K1' occurs 2 times"):
         stu.enrich_student(students, persons, schools.unionByName(schools.where("SKL_OID = 'K1'")), members, enrols, PARAMS)
+
+
+def test_repeated_student_id_fails(world):
+    students, persons, schools, members, enrols = world
+    with pytest.raises(DuplicateKeyError, match="student: id 'S1' occurs 2 times"):
+        stu.enrich_student(students.unionByName(students.where("STD_OID = 'S1'")), persons, schools, members, enrols, PARAMS)

@@ -66,13 +66,13 @@ def test_arrival_and_flag_streams_equal_batch(spark, scratch, source):
     inc.collect_arrival_candidates(cat.read_stream("student_enrollment", 1), store, f"{scratch}/c1", PARAMS)
     inc.collect_flagged_members(cat.read_stream("student_school", 1), cat.read("school"), store, f"{scratch}/c2", PARAMS)
     got_arrival = inc.arrival_status(cat.read("student"), store, PARAMS)
-    got_flag = inc.membership_flag(cat.read("student"), store)
+    got_flag = inc.membership_flag(cat.read("student"), store, PARAMS)
     assert_same_rows(got_arrival.collect(), jobs.arrival_status_update(spark, source).collect(), "arrival")
     assert_same_rows(got_flag.collect(), jobs.isidore_flag(spark, source).collect(), "flag")
     inc.compact_candidates(store, PARAMS)
     inc.compact_flags(store)
     assert_same_rows(inc.arrival_status(cat.read("student"), store, PARAMS).collect(), got_arrival.collect(), "compacted arrival")
-    assert_same_rows(inc.membership_flag(cat.read("student"), store).collect(), got_flag.collect(), "compacted flag")
+    assert_same_rows(inc.membership_flag(cat.read("student"), store, PARAMS).collect(), got_flag.collect(), "compacted flag")
 
 
 def test_stream_replicas_resume_to_the_batch_load(spark, scratch, source):
