@@ -7,6 +7,8 @@ compared, and only the members of pairs that pass the filters are fetched and ve
 
 Only what connects documents matters, so families of near copies are not compared pair by pair:
 a first pass compares each group with one hub per shingle, a second only groups that are still apart.
+Each set has a small *sketch*, from which most pairs that only share a frequent phrase are ruled out
+before any set is fetched.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ CHUNK = 1 << 12
 #: Bytes of a shingle's hash that are compared: two sets of a thousand shingles hold two different
 #: ones with equal hashes once in a million pairs, and that matters only at the very threshold.
 KEPT_BYTES = 5
+#: A set's sketch: 64 bits in each column, where a bit tells whether an odd number of shingles fall on it.
+SKETCH = [f"sketch{i}" for i in range(8)]
 #: Ids of documents to fetch that are broadcast (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -77,8 +81,21 @@ def prefix_length(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return n - -(-n * percent // 100) + 1
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    bits = np.bincount((shingles >> np.uint64(24) & np.uint64(64 * len(SKETCH) - 1)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def possible(percent: int) -> str:
+    """Condition on two rows (n and sketch; the other's names begin with ``other_``) that every pair similar
+    enough meets: sizes are close, and no more sketch bits differ than shingles may. A shingle
+    that only one set has changes one bit, so there are never more different bits than such shingles."""
+    different = " + ".join(f"bit_count({c} ^ other_{c})" for c in SKETCH)
+    return f"100 * least(n, other_n) >= {percent} * greatest(n, other_n) AND {100 + percent} * ({different}) <= {100 - percent} * (n + other_n)"
+
+
 def summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, digests of the set and of its prefix with the size, and the prefix."""
+    """Per document: number of shingles, digests of the set and of its prefix with the size, the prefix and the sketch."""
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, size))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,14 +107,14 @@ def summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 prefix = shingles[order[: prefix_length(n, percent)]] if n else shingles
                 digest = blake2b(shingles.tobytes(), digest_size=16).digest()
                 group = int.from_bytes(blake2b(prefix.tobytes() + n.to_bytes(8), digest_size=8).digest(), signed=True)
-                out.append((n, digest, group, (prefix & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)))
-            n, digest, group, prefix = zip(*out, strict=True) if out else ((), (), (), ())
+                out.append((n, digest, group, (prefix & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), sketch_of(shingles)))
+            n, digest, group, prefix, sketch = zip(*out, strict=True) if out else ((), (), (), (), np.zeros((0, len(SKETCH)), np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(group, pa.int64()), pa.array(prefix, pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "digest", "group", "prefix"],
+                [batch["doc_id"].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(group, pa.int64()), pa.array(prefix, pa.list_(pa.int32())), *map(pa.array, np.array(sketch).T)],
+                ["doc_id", "n_shingles", "digest", "group", "prefix", *SKETCH],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id bigint, n_shingles bigint, digest binary, group bigint, prefix array<int>")
+    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id bigint, n_shingles bigint, digest binary, group bigint, prefix array<int>, " + ", ".join(f"{c} bigint" for c in SKETCH))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -141,32 +158,34 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     rows = stored(summaries(docs, size, percent), "shingle-summaries")
     full = rows.where("n_shingles > 0")
-    sets = stored(full.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("group").alias("group"), F.first("prefix").alias("prefix")), "shingle-classes")
+    sets = stored(full.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("group").alias("group"), F.first("prefix").alias("prefix"), *[F.first(c).alias(c) for c in SKETCH]), "shingle-classes")
     copies = full.join(sets.select("digest", F.col("id").alias("b")), "digest").select(F.col("doc_id").alias("a"), "b")
 
-    members = sets.select("id", "group", "n")
+    members = sets.select("id", "group", "n", *SKETCH)
     # one posting per group and prefix shingle; the group's smallest member stands for it
     groups = sets.groupBy("group").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     postings = groups.select("id", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("id").alias("hub"), F.min_by("n", "id").alias("hub_n"), F.count("*").alias("groups")).where("groups > 1")
     postings = stored(postings.join(shared, "shingle"), "postings")
-    fits = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+    sizes_fit = f"100 * least(n, hub_n) >= {percent} * greatest(n, hub_n)"
 
-    members = stored(members.join(groups.select("group", F.col("id").alias("hub")), "group").select("id", "hub", "n"), "members")
+    members = stored(members.join(groups.select("group", F.col("id").alias("hub")), "group").select("id", "hub", "n", *SKETCH), "members")
     hubs = members.select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    hubs = hubs.unionByName(postings.withColumn("other_n", F.col("hub_n")).where(fits).select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    first = stored(verified(hubs.where("a <> b").distinct(), docs, size, percent), "links")
+    hubs = hubs.unionByName(postings.where(sizes_fit).select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    of_a, of_b = (members.select(F.col("id").alias(k), *[F.col(c).alias(p + c) for c in ("n", *SKETCH)]) for k, p in (("a", ""), ("b", "other_")))
+    hubs = hubs.where("a <> b").distinct().join(of_a, "a").join(of_b, "b").where(possible(percent)).select("a", "b")
+    first = stored(verified(hubs, docs, size, percent), "links")
 
     found = components(first)
-    place = members.join(found, members.id == found.node, "left").select("id", "hub", "n", F.coalesce("component", "id").alias("component"))
+    place = members.join(found, members.id == found.node, "left").select("id", "hub", "n", F.coalesce("component", "id").alias("component"), *SKETCH)
     place = stored(place, "places")
     # members of all groups that share a shingle, or a group, and are not yet connected
     listed = postings.select(F.col("id").alias("hub"), F.col("shingle").cast("long").alias("shingle")).join(place, "hub").drop("hub")
     parted = place.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hub")
-    alone = place.join(parted, "hub").select((-F.col("hub") - (1 << 32)).alias("shingle"), "id", "n", "component")
+    alone = place.join(parted, "hub").select((-F.col("hub") - (1 << 32)).alias("shingle"), "id", "n", "component", *SKETCH)
     listed = stored(listed.unionByName(alone), "postings-by-place")
-    other = listed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
-    apart = listed.join(other, "shingle").where(f"component < other_component AND {fits}").select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+    other = listed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component", *SKETCH)])
+    apart = listed.join(other, "shingle").where(f"component < other_component AND {possible(percent)}").select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     second = verified(apart, docs, size, percent)
 
     found = components(copies.unionByName(first).unionByName(second))

@@ -217,3 +217,14 @@ def test_mixing_redistributes_among_siblings_first(spark):
     found = mixing.mix_sources(docs, levels, F.lit(1), budget_share=400 / 810, most_epochs=2)
     used = {(r.lang, r.source): r.used for r in found.groupBy("lang", "source").agg(F.sum("epochs").alias("used")).collect()}
     assert used == {("a", "small"): 20, ("a", "large"): 180, ("b", None): 200}
+
+
+def test_sketches_never_rule_out_similar_sets():
+    """The bits that differ between two sketches are at most the shingles that only one set has."""
+    rng = np.random.default_rng(3)
+    for n in (1, 5, 80, 3000):
+        common = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        a, b = (np.unique(np.append(common, rng.integers(0, 1 << 63, n // 9, dtype=np.uint64))) for _ in range(2))
+        different = sum(bin(int(x) & (1 << 64) - 1).count("1") for x in similar_documents.sketch_of(a) ^ similar_documents.sketch_of(b))
+        assert different <= len(np.setxor1d(a, b))
+    assert not similar_documents.sketch_of(np.zeros(0, np.uint64)).any()
