@@ -1,14 +1,15 @@
 """Declared schemas of the source extract, and reads that enforce them.
 
 The extract delivers one Parquet table per source table (a single file ``<name>.parquet`` or a
-folder ``<name>/`` of part files). A read checks the file's schema against the declaration and
-fails, naming table and column, on a missing, extra or mistyped column; values are never
+folder ``<name>/`` of part files). A read checks the schema of every file against the declaration
+and fails, naming table and column, on a missing, extra or mistyped column; values are never
 altered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -73,6 +74,10 @@ STEERING_TABLES: dict[str, T.StructType] = {
 }
 
 
+#: Part files whose footers are read at the same time, each by a small Spark job.
+FOOTER_READS = 16
+
+
 class SchemaMismatch(ValueError):
     """A source file does not hold the declared columns and types."""
 
@@ -138,20 +143,36 @@ class SourceCatalog:
         """Bytes the table takes on storage (compressed Parquet)."""
         return fs.size_bytes(self.spark, self.path(name))
 
+    def _check_part_files(self, name: str) -> None:
+        """Check each part file by itself: in a merged schema a column that one file lacks would not
+        show, and its rows would come back as NULL. Only footers are read."""
+        folder = self.path(name)
+        if not fs.is_dir(self.spark, folder):
+            return
+        files = [f for f in fs.list_files(self.spark, folder) if not f.startswith(("_", "."))]
+
+        def check(file: str) -> None:
+            check_schema(name, self.spark.read.parquet(fs.glob_escape(f"{folder}/{file}")).schema, self.schemas[name])
+
+        with ThreadPoolExecutor(max_workers=FOOTER_READS) as pool:
+            list(pool.map(check, files))
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns, in declared order; the file schema is
         checked once per catalog (DataFrames are immutable, so the frame is reused)."""
         if name not in self._frames:
             declared = self.schemas[name]
-            # all part files' footers are merged, so a column that any file adds or mistypes shows
-            df = self.spark.read.option("mergeSchema", "true").parquet(fs.glob_escape(self.path(name)))
+            self._check_part_files(name)
+            df = self.spark.read.parquet(fs.glob_escape(self.path(name)))
             check_schema(name, df.schema, declared)
             self._frames[name] = df.select(*[df[f"`{f.name}`"] for f in declared.fields])
         return self._frames[name]
 
     def read_stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table as a file stream: every file that lands in its folder is a new batch."""
+        """The table as a file stream: every file that lands in its folder is a new batch. Files there
+        at the start are checked like those of :meth:`read`; later ones are not."""
         declared = self.schemas[name]
+        self._check_part_files(name)
         reader = self.spark.readStream.schema(declared)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -1,5 +1,8 @@
 """Source reads enforce the declared schema and never alter values."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import types as T
 
@@ -33,6 +36,24 @@ def test_mismatched_files_fail_naming_the_column(spark, scratch, ddl, message):
         catalog(spark, scratch).read("t")
 
 
+@pytest.mark.parametrize("odd_first", [True, False])
+@pytest.mark.parametrize(
+    "columns,message",
+    [(["A_OID"], "t: declared column n is missing"), (["A_OID", "n", "n AS extra"], "t: column extra is not declared"), (["A_OID", "CAST(n AS bigint) AS n"], "t: column n holds bigint")],
+)
+def test_every_part_file_is_checked(spark, scratch, columns, message, odd_first):
+    good = spark.createDataFrame([("a", 1)], "A_OID string, n int").coalesce(1)
+    odd = good.selectExpr(*columns)
+    for i, part in enumerate([odd, good] if odd_first else [good, odd]):
+        part.write.parquet(f"{scratch}/written{i}")
+        (file,) = Path(scratch, f"written{i}").glob("*.parquet")
+        Path(scratch, "t").mkdir(exist_ok=True)
+        shutil.copy(file, Path(scratch, "t", f"part-{i}.parquet"))
+    for read in (catalog(spark, scratch).read, catalog(spark, scratch).read_stream):
+        with pytest.raises(SchemaMismatch, match=message):
+            read("t")
+
+
 def test_names_resolve_ignoring_case_and_trailing_spaces(spark, scratch):
     cat = SourceCatalog(spark, scratch)
     assert cat.resolve("STUDENT_school ") == "student_school"
