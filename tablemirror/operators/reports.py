@@ -36,10 +36,13 @@ def shared_values(
 ) -> DataFrame:
     """Values held by two or more rows, with the holders joined in code-point order.
 
-    Lists and counts come from one segment-wise pass of :func:`ordered_concat`, so a value
-    held by a third of all rows is still sorted by many tasks.
+    Values are counted first, so only rows of shared ones are sorted. Lists and counts come from
+    one segment-wise pass of :func:`ordered_concat`, so a value held by a third of all rows is
+    still sorted by many tasks.
     """
     held = df.where(F.col(quoted(value)).isNotNull())
+    shared = held.groupBy(quoted(value)).agg(F.count(F.lit(1)).alias("_holders")).where("_holders >= 2").select(quoted(value))
+    held = held.join(shared, value, "left_semi")
     lists = ordered_concat(
         held, F.col(quoted(holder)), F.col(quoted(holder)), [value], ",", list_name, partitions=partitions, count_name=count_name
     )
