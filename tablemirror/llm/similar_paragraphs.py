@@ -21,7 +21,8 @@ from tablemirror.llm.scratch import stored
 from tablemirror.llm.shingles import mixed, shingle_sets
 
 PART = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)\s*")
-WORDS = 8
+#: Words of the shortest parts that are compared; so none of them is blank.
+WORDS = 7
 SIZE = 5
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64)
 
@@ -33,7 +34,7 @@ def bands_for(similarity: float, recall: float, rows: int = 3) -> int:
 
 def parts_of(text: str) -> list[tuple[int, int]]:
     """Where the parts of a text that are long enough to compare begin and end."""
-    return [m.span() for m in PART.finditer(text) if m[0].count(" ") >= WORDS - 1]
+    return [m.span() for m in PART.finditer(text) if len(m[0].split()) >= WORDS]
 
 
 def remove_similar_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95, rows: int = 3) -> DataFrame:

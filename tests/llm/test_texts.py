@@ -209,6 +209,12 @@ def test_similar_paragraphs(spark):
     assert [r.text for r in rows] == [texts[0], "Other. short.", *texts[2:]]
 
 
+def test_blank_documents_have_no_parts(spark):
+    texts = [" ".join(f"new{i}" for i in range(12)), " " * 20, " \t" * 9]
+    rows = similar_paragraphs.remove_similar_paragraphs(table(spark, texts).coalesce(1)).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in rows] == [(t, 0) for t in texts]
+
+
 def test_mixing_redistributes_among_siblings_first(spark):
     # one branch has too little even when repeated: its sibling in the same language gets the rest
     rows = [(i, "a", "small") for i in range(10)] + [(100 + i, "a", "large") for i in range(400)] + [(1000 + i, "b", None) for i in range(400)]
