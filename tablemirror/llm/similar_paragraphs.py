@@ -4,6 +4,9 @@ Texts are cut at line breaks and ends of sentences, so that a passage pasted int
 found by its inner parts. Parts of enough words get a MinHash signature of their five-word shingles; those
 that agree in any band are compared by exact Jaccard similarity, and of each connected group of
 similar parts only the first in the corpus stays.
+
+Families of near copies are not compared pair by pair: a first pass compares each part with the smallest
+of its bucket, a second compares the members of a bucket that are still apart.
 """
 
 from __future__ import annotations
@@ -19,37 +22,77 @@ from pyspark.sql import functions as F
 from tablemirror.llm.components import components
 from tablemirror.llm.scratch import stored
 from tablemirror.llm.shingles import mixed, shingle_sets
+from tablemirror.llm.similar_documents import SKETCH, possible, sketch_of
 
-PART = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)\s*")
+SENTENCE = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)\s*")
 #: Words of the shortest parts that are compared; so none of them is blank.
 WORDS = 7
 SIZE = 5
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64)
+#: Documents signed at once.
+SLICE = 1000
+#: Members of a bucket that one task compares with as many others.
+BLOCK = 1000
 
 
-def bands_for(similarity: float, recall: float, rows: int = 3) -> int:
+def bands_for(similarity: float, recall: float, rows: int) -> int:
     """Bands of ``rows`` values that find a pair of this similarity with at least this probability."""
     return min(len(SEEDS) // rows, int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows))))
 
 
-def parts_of(text: str) -> list[tuple[int, int]]:
+def parts_of(text: str, unit: re.Pattern) -> list[tuple[int, int]]:
     """Where the parts of a text that are long enough to compare begin and end."""
-    return [m.span() for m in PART.finditer(text) if len(m[0].split()) >= WORDS]
+    return [m.span() for m in unit.finditer(text) if len(m[0].split()) >= WORDS]
 
 
-def remove_similar_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95, rows: int = 3) -> DataFrame:
-    """Per document: doc_id, its text without the repeated parts, n_parts compared and n_removed.
+def similar_parts(parts: DataFrame, similarity: float) -> DataFrame:
+    """Groups (node, component) of the similar ones among parts that share a band. ``parts`` has
+    part (a hash of its shingles), bands and text."""
 
-    Null texts stay null; shorter parts stay. ``recall`` is the chance to find a pair just at the
-    threshold; each part is compared with the first of its bucket. doc_id must identify rows.
-    """
-    bands = bands_for(similarity, recall, rows)
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"], SIZE))
+            sketches = np.array([sketch_of(s) for s in sets], np.int64).reshape(-1, len(SKETCH))
+            yield pa.RecordBatch.from_arrays([batch["part"], batch["text"], pa.array(map(len, sets), pa.int64()), *map(pa.array, sketches.T)], ["part", "text", "n", *SKETCH])
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keep = []
+            for x, y in zip(shingle_sets(batch["left"], SIZE), shingle_sets(batch["right"], SIZE), strict=True):
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(both >= similarity * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        left, right = (known.select(F.col("part").alias(k), F.col("text").alias(t)) for k, t in (("a", "left"), ("b", "right")))
+        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compared, "a bigint, b bigint"), "part-links")
+
+    banded = parts.select("part", F.explode("bands").alias("band"))
+    first = stored(banded.groupBy("band").agg(F.min("part").alias("b"), F.max("part").alias("high")).where("b < high").select("band", "b"), "bucket-heads")
+    buckets = stored(banded.join(first, "band").select("band", "part", "b").distinct(), "buckets")
+    known = parts.select("part", "text").join(buckets.select("part").distinct(), "part", "left_semi").groupBy("part").agg(F.first("text").alias("text"))
+    known = stored(known.mapInArrow(sketched, "part bigint, text string, n bigint, " + ", ".join(f"{c} bigint" for c in SKETCH)), "bucket-parts")
+    near = verified(buckets.where("part <> b").select(F.col("part").alias("a"), "b").distinct())
+
+    found = components(near)
+    places = stored(buckets.join(found, F.col("part") == F.col("node"), "left").select("band", "part", F.coalesce("component", "part").alias("component")), "bucket-places")
+    parted = places.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low < high").select("band", "blocks")
+    members = places.join(parted, "band").join(known.drop("text"), "part").withColumn("own", F.expr("pmod(xxhash64(part), blocks)"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = members.select("band", F.col("own").alias("row"), every.alias("column"), F.col("part").alias("a"), "component", "n", *SKETCH)
+    right = members.select("band", every.alias("row"), F.col("own").alias("column"), F.col("part").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("component", "n", *SKETCH)])
+    apart = left.join(right, ["band", "row", "column"]).where(f"component < other_component AND {possible(int(100 * similarity))}")
+    return components(near.unionByName(verified(apart.select("a", "b").distinct())))
+
+
+def without_repeats(texts: DataFrame, unit: re.Pattern, similarity: float, bands: int, rows: int) -> DataFrame:
+    """``texts`` (doc_id, text, n_parts, n_removed) without the repeated parts, which are added to the counts."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (taken.slice(i, SLICE) for taken in batches for i in range(0, taken.num_rows, SLICE)):
             ids, places, texts = [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for place, (a, b) in enumerate(parts_of(text or "")):
+                for place, (a, b) in enumerate(parts_of(text or "", unit)):
                     ids.append(doc_id)
                     places.append(place)
                     texts.append(text[a:b])
@@ -63,36 +106,31 @@ def remove_similar_paragraphs(docs: DataFrame, similarity: float = 0.8, recall:
             found = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * bands, pa.int32()), pa.array(keys.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(whole.view(np.int64)), found, pa.array(texts, pa.string())], ["doc_id", "place", "part", "bands", "text"])
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(shingle_sets(batch["left"], SIZE), shingle_sets(batch["right"], SIZE), strict=True):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both >= similarity * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
-                spans, at, kept = parts_of(text or ""), 0, []
+            for text, places, n_parts, n_removed in zip(*(batch[c].to_pylist() for c in ("text", "places", "n_parts", "n_removed")), strict=True):
+                spans, at, kept = parts_of(text or "", unit), 0, []
                 for a, b in (spans[i] for i in sorted(places or [])):
                     kept.append(text[at:a])
                     at = b
-                out.append((None if text is None else "".join([*kept, text[at:]]), len(spans), len(places or [])))
+                out.append((None if text is None else "".join([*kept, text[at:]]), n_parts + len(spans), n_removed + len(places or [])))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([r[0] for r in out], pa.string()), pa.array([r[1] for r in out], pa.int64()), pa.array([r[2] for r in out], pa.int64())], ["doc_id", "text", "n_parts", "n_removed"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = stored(texts.mapInArrow(signed, "doc_id bigint, place int, part bigint, bands array<bigint>, text string"), "text-parts")
-    banded = parts.select("part", F.explode("bands").alias("band"))
-    first = banded.groupBy("band").agg(F.min("part").alias("b"), F.max("part").alias("high")).where("b < high").select("band", "b")
-    pairs = stored(banded.join(first, "band").where("part <> b").select(F.col("part").alias("a"), "b").distinct(), "part-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("part")).distinct()
-    known = parts.select("part", "text").join(wanted, "part", "left_semi").groupBy("part").agg(F.first("text").alias("text"))
-    left, right = (known.select(F.col("part").alias(k), F.col("text").alias(t)) for k, t in (("a", "left"), ("b", "right")))
-    links = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compared, "a bigint, b bigint")
-    groups = components(links)
+    parts = stored(texts.select("doc_id", "text").mapInArrow(signed, "doc_id bigint, place int, part bigint, bands array<bigint>, text string"), "text-parts")
+    groups = similar_parts(parts, similarity)
     placed = parts.select("doc_id", "place", "part").join(groups, F.col("part") == F.col("node"), "left").select("doc_id", "place", F.coalesce("component", "part").alias("component"))
-    stays = placed.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("members")).where("members > 1")
+    stays = stored(placed.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("members")).where("members > 1"), "first-parts")
     gone = placed.join(stays, "component").where(F.struct("doc_id", "place") != F.col("first")).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return texts.join(gone, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(without, "doc_id bigint, text string, n_parts bigint, n_removed bigint")
+    return texts.join(gone, "doc_id", "left").select("doc_id", "text", "places", "n_parts", "n_removed").mapInArrow(without, "doc_id bigint, text string, n_parts bigint, n_removed bigint")
+
+
+def remove_similar_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95, rows: int = 4) -> DataFrame:
+    """Per document: doc_id, its text without the repeated parts, n_parts compared and n_removed.
+
+    Null texts stay null; shorter parts stay. ``recall`` is the chance that a pair just at the
+    threshold shares a band and is compared. doc_id must identify rows.
+    """
+    none = F.lit(0).cast("long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", none.alias("n_parts"), none.alias("n_removed"))
+    return without_repeats(texts, SENTENCE, similarity, bands_for(similarity, recall, rows), rows)

@@ -209,6 +209,14 @@ def test_similar_paragraphs(spark):
     assert [r.text for r in rows] == [texts[0], "Other. short.", *texts[2:]]
 
 
+def test_every_similar_pair_of_a_bucket_is_linked(spark, monkeypatch):
+    """All parts share one band; two pairs of near copies are unlike its smallest member, wherever that is."""
+    monkeypatch.setattr(similar_paragraphs, "BLOCK", 2)
+    texts = [" ".join(f"{family}{i}" for i in range(40)) + end for family in "abc" for end in (" x", " y")]
+    parts = spark.createDataFrame([(i, [7], t) for i, t in enumerate(texts)], "part long, bands array<long>, text string")
+    assert {tuple(r) for r in similar_paragraphs.similar_parts(parts, 0.8).collect()} == {(1, 0), (3, 2), (5, 4)}
+
+
 def test_blank_documents_have_no_parts(spark):
     texts = [" ".join(f"new{i}" for i in range(12)), " " * 20, " \t" * 9]
     rows = similar_paragraphs.remove_similar_paragraphs(table(spark, texts).coalesce(1)).orderBy("doc_id").collect()
