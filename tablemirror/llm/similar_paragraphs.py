@@ -1,7 +1,7 @@
 """Remove paragraphs that nearly repeat elsewhere, by MinHash banding.
 
-Texts are cut at line breaks and ends of sentences, so that a passage pasted into other text is
-found by its inner parts. Parts of enough words get a MinHash signature of their five-word shingles; those
+Whole paragraphs (lines) come first. What is left is then cut at ends of sentences too, so that a
+passage pasted into other text is found by its inner parts. Parts of enough words get a MinHash signature of their five-word shingles; those
 that agree in any band are compared by exact Jaccard similarity, and of each connected group of
 similar parts only the first in the corpus stays.
 
@@ -24,6 +24,7 @@ from tablemirror.llm.scratch import stored
 from tablemirror.llm.shingles import mixed, shingle_sets
 from tablemirror.llm.similar_documents import SKETCH, possible, sketch_of
 
+PARAGRAPH = re.compile(r"[^\n]+\n*")
 SENTENCE = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)\s*")
 #: Words of the shortest parts that are compared; so none of them is blank.
 WORDS = 7
@@ -126,11 +127,14 @@ def without_repeats(texts: DataFrame, unit: re.Pattern, similarity: float, bands
 
 
 def remove_similar_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95, rows: int = 4) -> DataFrame:
-    """Per document: doc_id, its text without the repeated parts, n_parts compared and n_removed.
+    """Per document: doc_id, its text without the repeated parts, n_parts compared and n_removed. Both
+    count paragraphs, and sentences of the paragraphs that stay.
 
     Null texts stay null; shorter parts stay. ``recall`` is the chance that a pair just at the
     threshold shares a band and is compared. doc_id must identify rows.
     """
     none = F.lit(0).cast("long")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", none.alias("n_parts"), none.alias("n_removed"))
-    return without_repeats(texts, SENTENCE, similarity, bands_for(similarity, recall, rows), rows)
+    bands = bands_for(similarity, recall, rows)
+    texts = stored(without_repeats(texts, PARAGRAPH, similarity, bands, rows), "texts-without-paragraphs")
+    return without_repeats(texts, SENTENCE, similarity, bands, rows)

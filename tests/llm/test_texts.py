@@ -205,8 +205,20 @@ def test_repeated_bytes(spark):
 def test_similar_paragraphs(spark):
     passage = " ".join(f"word{i}" for i in range(30)) + "."
     texts = [f"Own words. {passage} More.\nEnd", f"Other. {passage.replace('word29', 'x')}\nshort.", None, "", " ".join(f"new{i}" for i in range(12))]
+    own = " ".join(f"own{i}" for i in range(20)) + ". "
+    texts.append(f"{own}{passage.replace('word29', 'x')}\nshort.")
     rows = similar_paragraphs.remove_similar_paragraphs(table(spark, texts, extra=True)).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == [texts[0], "Other. short.", *texts[2:]]
+    # the second text's first line shares 25 of 31 shingles with the first text's, so it goes whole
+    assert [r.text for r in rows] == [texts[0], "short.", *texts[2:5], f"{own}short."]
+
+
+def test_repeated_paragraphs_go_whole(spark):
+    """Also those of short sentences only, and near copies with the sentence that was changed."""
+    short = "One two three. Four five six. Seven eight nine. Ten."
+    long = " ".join(" ".join(f"s{i}w{j}" for j in range(10)) + "." for i in range(9))
+    texts = [f"{short}\n{long}\nEnd", f"Start\n{short}\nEnd", f"Start\n{long.replace('s4w5', 'new')}\nEnd"]
+    rows = similar_paragraphs.remove_similar_paragraphs(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "Start\nEnd", "Start\nEnd"]
 
 
 def test_every_similar_pair_of_a_bucket_is_linked(spark, monkeypatch):
