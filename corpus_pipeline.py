@@ -17,10 +17,8 @@ from tablemirror.llm.scratch import stored
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language; texts in no language (null or without letters) go."""
-    found = languages.identify_languages(docs, queries.language_model(docs)).where(F.col("lang_pred") != languages.UNDETERMINED)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("lang_pred").alias("_lang"))
-    columns = [F.col("_lang").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
-    return docs.join(found, docs.doc_id == found["_id"]).select(columns)
+    found = languages.identify_languages(docs, queries.language_model(docs), docs.columns).where(F.col("lang_pred") != languages.UNDETERMINED)
+    return found.select([F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 UNDETERMINED = "und"
 RUN = 64
@@ -27,7 +28,7 @@ RUN = 64
 CACHED_WORDS = 1_000_000
 #: A word speaks at most this strongly (as a log-ratio) against a language.
 STRONGEST = 8.0
-RESULT = "doc_id {}, lang_pred string, score double, spans array<struct<first_word:int,n_words:int,lang:string>>"
+RESULT = "lang_pred string, score double, spans array<struct<first_word:int,n_words:int,lang:string>>"
 
 
 def letters(word: str) -> str:
@@ -242,11 +243,11 @@ def label_texts(words: WordRows, texts: list[str | None]) -> tuple[list[str], np
     return [langs[i] for i in top], np.where(counted == 0, 0.0, share.max(axis=1)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
 
-def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """Per document: doc_id, lang_pred, its mean probability over the words that have letters, and
+def identify_languages(docs: DataFrame, model: Model, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per document: the given ``columns`` as they are, lang_pred, its mean probability over the words that have letters, and
     the spans of words (split at white space) by language.
 
-    A text that is null or has no letters is ``und`` with score 0. Only ``doc_id`` and ``text``
+    A text that is null or has no letters is ``und`` with score 0. Only ``columns`` and ``text``
     are read; repeated rows stay. Runs in the scan's tasks, without a shuffle.
     """
     shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
@@ -259,6 +260,7 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
             for i in range(0, whole.num_rows, 1000):
                 batch = whole.slice(i, 1000)
                 lang, score, spans = label_texts(_LOADED[key], batch["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lang, pa.string()), pa.array(score), spans], ["doc_id", "lang_pred", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(lang, pa.string()), pa.array(score), spans], [*columns, "lang_pred", "score", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(identify, RESULT.format(docs.schema["doc_id"].dataType.simpleString()))
+    schema = StructType([*(docs.schema[c] for c in columns), *StructType.fromDDL(RESULT)])
+    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(identify, schema)

@@ -14,6 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tablemirror.llm import languages, mixing, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, token_files
 from tablemirror.llm.word_ids import WordIds
 from pyspark.sql import functions as F
@@ -125,6 +126,15 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert [(s.first_word, s.n_words, s.lang) for s in rows[5].spans] == [(0, 20, "aa"), (20, 25, "bb")]
 
 
+def test_identified_documents_stay_row_for_row(spark):
+    rows = [(i, f"{word} " * 20, lang, None) for i, (word, lang) in enumerate([("kalomi", "aa"), ("schuntz", "bb")] * 10)]
+    rows += [(None, "kalomi kalomi", None, "s"), (3, "schuntz", "aa", "s"), (3, "schuntz", "aa", "s"), (50, None, "aa", "s"), (51, "12", "aa", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    expected = [*rows[:20], (None, "kalomi kalomi", "aa", "s"), *[(3, "schuntz", "bb", "s")] * 2]
+    assert found.columns == docs.columns and Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def test_surrogates(spark):
     texts = [
         "Call Mr. John Smith at +1 (017) 555-7713 or 017-555-7713, mail Foo.Bar@x.com, foo.bar@X.com",
