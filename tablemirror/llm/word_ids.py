@@ -31,11 +31,12 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary must fit 16-bit ids")
         self.model = self.tokenizer.model
         self.characters = byte_characters()
+        # texts that hold one of these are encoded whole; an added token's string becomes its id
+        self.whole = [*SEPARATORS, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
 
     def __missing__(self, word: str) -> bytes:
         lower = word.lower()  # but for a final sigma, which the tokenizer does not know
@@ -58,7 +59,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; equal to encoding it in one call."""
-        if any(c in text for c in SEPARATORS):
+        if any(s in text for s in self.whole):
             return self._ids(text)
         return b"".join(map(self.__getitem__, text.split()))
 

@@ -20,7 +20,7 @@ from tablemirror.llm.word_ids import WordIds
 from pyspark.sql import functions as F
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-ODD = [None, "", " ", "\n", "a", "A ", "a  b", "É, é.", "don't stop", "a\x1fb", "x" * 500, "Σας ΣΑΣ", "<|endoftext|>", "1,2 3.4!", "😀 ok", "\ta\r\nb"]
+ODD = [None, "", " ", "\n", "a", "A ", "a  b", "É, é.", "don't stop", "a\x1fb", "x" * 500, "Σας ΣΑΣ", "<|endoftext|>", "a <|endoftext|> b", "Ab<|startoftext|>c d", "1,2 3.4!", "😀 ok", "\ta\r\nb"]
 
 
 def table(spark, texts, extra=False):
@@ -32,7 +32,6 @@ def table(spark, texts, extra=False):
 def test_word_cache_equals_whole_encoding():
     json = (FOLDER / "word_bpe_49k.json").read_text(encoding="utf-8")
     plain = Tokenizer.from_str(json)
-    plain.encode_special_tokens = True
     words = WordIds(json)
     for text in [t or "" for t in ODD] * 2:
         assert np.frombuffer(words.encode(text), np.uint16).tolist() == plain.encode(text, add_special_tokens=False).ids
@@ -56,7 +55,6 @@ def test_token_files_round_trip(spark, tmp_path, texts):
     json = (FOLDER / "word_bpe_49k.json").read_text(encoding="utf-8")
     token_files.write_token_files(table(spark, texts, extra=True), json, str(tmp_path / "ids"))
     plain = Tokenizer.from_str(json)
-    plain.encode_special_tokens = True
     start, expected = 0, []
     for i, text in enumerate(texts):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]
