@@ -4,7 +4,9 @@ Every window of ``WINDOW`` bytes is represented by one *anchor*: the string of `
 with the smallest hash. Equal windows have equal anchors, so a window whose anchor occurs once is
 unique. Neighbouring windows mostly share an anchor, so there are few; only stretches of text
 around repeated anchors matter. If all stretches around an anchor are the same, as inside copies, their
-digests settle it; the others go to one task per anchor, which compares their windows.
+digests settle it; the others go to one task per anchor, which compares their windows. The windows of
+anchors with very many stretches, as around a passage that much of the corpus quotes, are counted
+over all tasks instead.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ SEED = 100
 CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bits of the table of repeated anchors that every task gets (16 MB), whatever the input.
 TABLE_LOG2 = 27
-#: Stretches compared at once; more only if a single anchor has more.
+#: Stretches that a task gathers before it compares them, and the most of one anchor that go to one task.
 STRETCHES = 4096
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
 
@@ -89,6 +91,17 @@ def repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield compared(held)
 
 
+def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of each stretch."""
+    for batch in (taken.slice(i, 1000) for taken in batches for i in range(0, taken.num_rows, 1000)):
+        hashes = [rolling(np.frombuffer(text.as_buffer(), np.uint8), WINDOW) for text in batch["text"]]
+        if hashes:
+            lengths = [len(h) for h in hashes]
+            owner = pa.array(np.repeat(np.arange(len(hashes)), lengths))
+            place = np.concatenate([np.arange(n) for n in lengths])
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(owner) for c in ("anchor", "stretch", "copies")), pa.array(place, pa.int64()), pa.array(np.concatenate(hashes).view(np.int64))], ["anchor", "stretch", "copies", "place", "window"])
+
+
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the bytes within each text's spans, which may overlap."""
     for batch in batches:
@@ -141,11 +154,19 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     windows = F.octet_length("text") - WINDOW
     known = found.withColumn("last", windows).groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.first("last").cast("long").alias("last"), F.count("*").alias("copies"))
     known = stored(known, "distinct-stretches")
-    mixed_anchors = stored(known.groupBy("anchor").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("low < high").select("anchor"), "mixed-anchors")
+    mixed_anchors = stored(known.groupBy("anchor").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count("*").alias("stretches")).where("low < high").select("anchor", "stretches"), "mixed-anchors")
     settled = known.where("copies > 1").join(mixed_anchors, "anchor", "left_anti").select("stretch", F.lit(0).cast("long").alias("first"), "last")
-    open_ones = found.join(mixed_anchors, "anchor", "left_semi").groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.first("text").alias("text"), F.count("*").alias("copies"))
-    again = open_ones.select("anchor", "stretch", "text", "copies").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated_windows, "stretch binary, first bigint, last bigint")
-    again = again.unionByName(settled)
+
+    def around(some: DataFrame) -> DataFrame:
+        distinct = found.join(some, "anchor", "left_semi").groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.first("text").alias("text"), F.count("*").alias("copies"))
+        return distinct.select("anchor", "stretch", "text", "copies")
+
+    crowded = stored(around(mixed_anchors.where(F.col("stretches") > STRETCHES)), "crowded-stretches")
+    every = crowded.mapInArrow(window_hashes, "anchor bigint, stretch binary, copies bigint, place bigint, window bigint")
+    repeats = stored(every.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor", "window"), "repeated-windows")
+    spread = every.join(repeats, ["anchor", "window"]).groupBy("stretch").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    again = around(mixed_anchors.where(F.col("stretches") <= STRETCHES)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated_windows, "stretch binary, first bigint, last bigint")
+    again = again.unionByName(spread).unionByName(settled)
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + WINDOW).alias("end"))
     spans = found.select("doc_id", "start", "stretch").join(again, "stretch").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, RESULT)

@@ -195,7 +195,16 @@ def test_no_documents(spark):
     assert private_data.replace_private_data(empty, "k").count() == 0
 
 
-def test_repeated_bytes(spark):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_repeated_bytes(spark, monkeypatch, crowded):
+    def nothing(batches):
+        """No task may gather the stretches of a crowded anchor."""
+        assert not sum(batch.num_rows for batch in batches)
+        yield from ()
+
+    if crowded:
+        monkeypatch.setattr(repeated_bytes, "STRETCHES", 1)
+        monkeypatch.setattr(repeated_bytes, "repeated_windows", nothing)
     rnd = random.Random(4)
     text = lambda n: "".join(rnd.choice("abcdé fgh") for _ in range(n))
     shared = text(700)
