@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.lists import split_items
 from tablemirror.functions.text import quoted
+from tablemirror.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, broadcast_if
 from tablemirror.session import ensure_checkpoint_dir
 
 
@@ -65,6 +66,10 @@ def ordered_concat(
     return out.drop("_rows")
 
 
+#: Largest group that one task numbers on its own (a sort of that many narrow rows, spilling if need be).
+WINDOW_ROWS = 1_000_000
+
+
 def number_rows(
     df: DataFrame,
     by: list[str],
@@ -72,19 +77,49 @@ def number_rows(
     row_number: str = "row_number",
     group_rows: str = "group_rows",
     partitions: int | None = None,
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Number rows 1..n within each group of ``by`` in ``order`` and add each group's size.
 
-    A plain window would sort each group inside one task, so one hot group (a third of the
-    table, or the NULL group) would stall a single task. Instead the table is range
-    partitioned on (by, order), which splits big groups across tasks; each task numbers its
-    rows locally, and a small table of per-(partition, group) segment counts gives every
-    segment its offset within its group. The numbered table is checkpointed once, so the
-    range bounds, the local numbers and the offsets all refer to one materialised layout.
-    ``by`` groups compare NULL as one group. Rows equal in (by, order) get adjacent numbers.
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``; size it to the data (see
+    The groups are counted first. Those of up to ``window_rows`` rows take one window: a shuffle, no
+    intermediate table. Only larger ones (a third of the table under one key, or the NULL group),
+    which would stall a single task, are range partitioned over many tasks; see
+    :func:`number_large_groups`. ``by`` groups compare NULL as one group. Rows equal in (by, order)
+    get adjacent numbers. ``partitions`` applies to the large groups and defaults to
+    ``spark.sql.shuffle.partitions``; size it to the data (see
     :func:`tablemirror.session.partitions_for`), since AQE does not split explicit ranges.
     """
+    groups = [quoted(b) for b in by]
+    # at most one large group per window_rows rows of the table
+    large = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > window_rows)
+    large = large.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.lit(True).alias("_large"))
+    count = large.count()
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*groups)
+        return rows.select("*", F.row_number().over(w.orderBy(*order)).cast("long").alias(row_number), F.count(F.lit(1)).over(w).alias(group_rows))
+
+    if count == 0:
+        return windowed(df)
+    ensure_checkpoint_dir(df.sparkSession)
+    large = large.checkpoint(eager=True)
+    same = F.lit(True)
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    marked = df.join(broadcast_if(large, count <= BROADCAST_ROW_LIMIT), same, "left")
+    columns = [F.col(quoted(c)) for c in df.columns]
+    split = number_large_groups(marked.where("_large").select(*columns), by, order, row_number, group_rows, partitions)
+    return windowed(marked.where("_large IS NULL").select(*columns)).unionByName(split)
+
+
+def number_large_groups(df: DataFrame, by: list[str], order: list[Column], row_number: str, group_rows: str, partitions: int | None = None) -> DataFrame:
+    """:func:`number_rows` for groups that are too large for one task.
+
+    The table is range partitioned on (by, order), which splits big groups across tasks; each
+    task numbers its rows locally, and a small table of per-(partition, group) segment counts
+    gives every segment its offset within its group. The numbered table is checkpointed once, so
+    the range bounds, the local numbers and the offsets all refer to one materialised layout.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -112,7 +147,8 @@ def number_rows(
     cond = tagged["_p"] == seg["_p"]
     for i, b in enumerate(by):
         cond = cond & tagged[quoted(b)].eqNullSafe(seg[f"_g{i}"])
-    joined = tagged.join(seg, cond, "inner")
+    # one row per partition and group that it touches
+    joined = tagged.join(bounded_broadcast(seg), cond, "inner")
     return joined.select(
         *[tagged[quoted(c)] for c in df.columns],
         (F.col("_before") + F.col("_i") - F.col("_first") + 1).alias(row_number),

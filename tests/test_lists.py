@@ -2,12 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablemirror.operators.lists import number_rows, ordered_concat
 
 
-def test_number_rows_matches_brute_force_with_hot_and_null_groups(spark):
+@pytest.mark.parametrize("window_rows", [10_000, 200, 1])   # all groups in one window; large ones apart; all apart
+def test_number_rows_matches_brute_force_with_hot_and_null_groups(spark, window_rows):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
@@ -15,7 +17,7 @@ def test_number_rows_matches_brute_force_with_hot_and_null_groups(spark):
         rows.append((g, rnd.randint(0, 50), f"k{rnd.randint(0, 9)}"))
     rows += [("dup", 1, "x")] * 5                      # exact repeats
     df = spark.createDataFrame(rows, "g string, d int, k string")
-    out = number_rows(df, ["g"], [F.col("d").asc_nulls_first(), F.col("k").asc()], partitions=16)
+    out = number_rows(df, ["g"], [F.col("d").asc_nulls_first(), F.col("k").asc()], partitions=16, window_rows=window_rows)
     got = sorted((r.g or "", r.d, r.k, r.row_number, r.group_rows) for r in out.collect())
     expected = []
     groups = {}
@@ -29,7 +31,7 @@ def test_number_rows_matches_brute_force_with_hot_and_null_groups(spark):
 
 def test_number_rows_hot_group_spans_partitions(spark):
     df = spark.range(5000).select(F.lit("one").alias("g"), F.col("id"))
-    out = number_rows(df, ["g"], [F.col("id").asc()], partitions=8)
+    out = number_rows(df, ["g"], [F.col("id").asc()], partitions=8, window_rows=1000)
     assert {(r.id + 1 == r.row_number) and r.group_rows == 5000 for r in out.collect()} == {True}
 
 
@@ -59,6 +61,12 @@ def test_ordered_concat_hot_group_matches_brute_force(spark):
 def test_number_rows_same_for_any_partition_count(spark):
     df = spark.range(3000).select((F.col("id") % 5).cast("string").alias("g"), (F.col("id") * 7 % 1000).alias("k"), "id")
     order = [F.col("k").asc(), F.col("id").asc()]
-    one = sorted(tuple(r) for r in number_rows(df, ["g"], order, partitions=1).collect())
-    many = sorted(tuple(r) for r in number_rows(df, ["g"], order, partitions=13).collect())
+    one = sorted(tuple(r) for r in number_rows(df, ["g"], order, partitions=1, window_rows=100).collect())
+    many = sorted(tuple(r) for r in number_rows(df, ["g"], order, partitions=13, window_rows=100).collect())
     assert one == many
+
+
+def test_number_rows_takes_one_window_for_ordinary_groups(spark):
+    df = spark.range(3000).select((F.col("id") % 50).alias("g"), "id")
+    plan = number_rows(df, ["g"], [F.col("id").asc()])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan and "ExistingRDD" not in plan
