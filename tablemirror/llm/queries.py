@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import languages, mixing, nearest_vectors, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, similar_vectors, token_files
+from tablemirror.llm import dataset_manifest, languages, mixing, nearest_vectors, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, similar_vectors, token_files
 from tablemirror.session import new_run_folder
 
 
@@ -116,3 +116,23 @@ def unrepeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unrepeated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the parts that nearly repeat an earlier one."""
     return similar_paragraphs.remove_similar_paragraphs(read_table(spark, sf_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prove every document against a Merkle manifest of the table, with texts lower-cased in a third
+    of the documents: the tampered ones, and only those, fail."""
+    docs = read_table(spark, sf_dir, "documents")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    seen = F.when(tampered, F.translate("text", upper, lower)).otherwise(F.col("text"))
+
+    def leaf(text: Column) -> Column:
+        return dataset_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), leaf(seen).alias("seen"))
+    proved = dataset_manifest.prove(leaves, "leaf", "lang", "doc_id")
+    found = dataset_manifest.folded(F.col("seen"), F.col("path"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", dataset_manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        found.alias("folded_root"), (found == F.col("root")).alias("verified"),
+    )

@@ -10,7 +10,10 @@ from tablemirror.session import new_run_folder
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the cluster's shared folder and reread it."""
-    spark = df.sparkSession
-    path = new_run_folder(spark, label)
+    return stored_at(df, new_run_folder(df.sparkSession, label))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """:func:`stored` in a new folder of the caller's choice."""
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
