@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.llm import dataset_manifest, languages, mixing, nearest_vectors, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, similar_vectors, token_files
+from tablemirror.llm import dataset_manifest, hard_negatives, languages, mixing, nearest_vectors, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, similar_vectors, token_files, toxicity
 from tablemirror.session import new_run_folder
 
 
@@ -136,3 +136,25 @@ def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", dataset_manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
         found.alias("folded_root"), (found == F.col("root")).alias("verified"),
     )
+
+
+def embedding_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. Every seventh vector counts under the next label, so
+    that classes also hold vectors unlike the rest."""
+    next_label = (F.col("label") + 1) % 10
+    label = F.when(F.col("vec_id") % 7 == 0, next_label).otherwise(F.col("label"))
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+#: Whole labelled texts per class from which the toxicity model learns.
+TEXTS_PER_TOXICITY = 2000
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from labels outside the held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out())
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels, TEXTS_PER_TOXICITY))
+    scored = toxicity.score_texts(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
