@@ -370,7 +370,7 @@ def school_enrollment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_students_per_school(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct students per school (HyperLogLog++, well within 5%)."""
+    """Estimated distinct students per school (mergeable sketches, well within 5%)."""
     return reports.approx_members(_read(spark, source_dir, "student_enrollment"), "ENR_SKL_OID", "ENR_STD_OID")
 
 
@@ -622,8 +622,11 @@ def _stream_folders(spark: SparkSession, label: str) -> tuple[str, ReplicaStore]
 def enrollment_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enrolment table read as a stream and upserted into a replica keyed by id."""
     folder, store = _stream_folders(spark, "enrollment-upsert")
-    stream = _catalog(spark, source_dir).read_stream("student_enrollment")
-    inc.upsert_latest_versions(stream, store, "student_enrollment", "ENR_OID", "ENR_LAST_MODIFIED", f"{folder}/checkpoints/upsert")
+    cat = _catalog(spark, source_dir)
+    # a bucket for every 64 MB, so that one task merges it
+    buckets = partitions_for(spark, cat.size_bytes("student_enrollment"), 64 * 2**20)
+    stream = cat.read_stream("student_enrollment")
+    inc.upsert_latest_versions(stream, store, "student_enrollment", "ENR_OID", "ENR_LAST_MODIFIED", f"{folder}/checkpoints/upsert", buckets)
     return inc.read_latest_versions(store, "student_enrollment", "ENR_OID", "ENR_LAST_MODIFIED")
 
 

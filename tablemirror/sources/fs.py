@@ -63,6 +63,16 @@ def glob_parents(spark: SparkSession, pattern: str, levels: int = 1) -> list[str
     return sorted(names)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 text file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: write a hidden file beside it, then rename."""
     fs, hpath = _fs(spark, path)

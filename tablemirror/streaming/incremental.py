@@ -1,15 +1,17 @@
 """Incremental enrolment and membership state, maintained from streams.
 
-Each micro-batch is reduced to at most one row per key and appended to the store as a
-segment named by its batch id; reading merges the segments with the same rule that reduced
-the batch (associative and order independent), so the state after the whole stream equals
-the batch computation over the whole table, whatever the batch sizes or arrival order.
+The enrolment replica has one row per id, and a batch rewrites only the buckets that hold its ids.
+
+For the arrival status and the membership flag, each micro-batch is reduced to at most one row per key
+and appended to the store as a segment named by its batch id; reading merges the segments with the same
+rule that reduced the batch (associative and order independent), so the state after the whole stream
+equals the batch computation over the whole table, whatever the batch sizes or arrival order.
 
 Segments accumulate one per micro-batch. The stream's own writer, where batches run one at a time,
 replaces them by their merged state every ``COMPACT_EVERY`` batches, and once more at the end of
-a run, so no batch can slip in between. A batch replayed after a compaction may add its rows
-again, which the merge absorbs (latest version, best candidate and interval are all idempotent).
-The ``compact*`` functions must not be called while a stream writes to the same table.
+a run that added any, so no batch can slip in between. A batch replayed after a compaction may add its
+rows again, which the merge absorbs (best candidate and interval are idempotent). ``compact_candidates``
+and ``compact_flags`` must not be called while a stream writes to the same table.
 """
 
 from __future__ import annotations
@@ -18,28 +20,38 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tablemirror.functions.text import ci_equals, plain, quoted
 from tablemirror.operators.history import latest_version
 from tablemirror.operators.joins import bounded_broadcast
 from tablemirror.plans import student as stu
+from tablemirror.sources.keyed import KeyedTable
 from tablemirror.sources.store import ReplicaStore
 
 
 COMPACT_EVERY = 50
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], compacted: Callable[[], None], store: ReplicaStore, table: str, checkpoint: str) -> None:
-    """Run a foreachBatch query over everything available now, then stop and compact."""
+def _started(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """A foreachBatch query over everything available now."""
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], compacted: Callable[[], None], checkpoint: str) -> None:
+    """Run the query, then stop and compact what it added; a run without new data writes nothing."""
+    open_batches = 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal open_batches
         handler(batch, batch_id)
+        open_batches += 1
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             compacted()
+            open_batches = 0
 
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if store.exists(table):
+    _started(stream, handle, checkpoint).awaitTermination()
+    if open_batches:
         compacted()
 
 
@@ -50,25 +62,33 @@ def _segment(batch_id: int) -> str:
 # -- enrolment replica keyed by id ------------------------------------------------------------
 
 
-def upsert_latest_versions(stream: DataFrame, store: ReplicaStore, table: str, key: str, version: str, checkpoint: str) -> None:
+def keyed_replica(store: ReplicaStore, table: str, key: str, buckets: int = 64) -> KeyedTable:
+    """The replica that :func:`upsert_latest_versions` keeps beside the store's own versions."""
+    return KeyedTable(store.spark, f"{store.table_path(table)}/keyed", key, buckets)
+
+
+def upsert_latest_versions(stream: DataFrame, store: ReplicaStore, table: str, key: str, version: str, checkpoint: str, buckets: int = 64) -> None:
     """Merge a stream of versioned rows into a replica keyed by ``key``.
 
     A row is inserted when its key is new and replaces the stored row only when its
-    ``version`` is later. Each batch contributes its latest version per key; readers use
-    :func:`read_latest_versions`, and :func:`compact` rewrites the replica to one row per key.
+    ``version`` is later. Each batch rewrites only the ``buckets`` that hold its keys; a run without
+    new rows writes nothing. Readers use :func:`read_latest_versions`.
     """
+    replica = keyed_replica(store, table, key, buckets)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(latest_version(batch, key, version), table, segment=_segment(batch_id))
-    _run(stream, handle, lambda: compact(store, table, key, version), store, table, checkpoint)
+        replica.merge(batch, _segment(batch_id), lambda rows: latest_version(rows, key, version))
+
+    _started(stream, handle, checkpoint).awaitTermination()
 
 
 def read_latest_versions(store: ReplicaStore, table: str, key: str, version: str) -> DataFrame:
-    """The replica's current state: the latest version per key over all segments."""
-    return latest_version(store.read(table), key, version)
+    """The replica's current state: the latest version per key."""
+    return keyed_replica(store, table, key).read()
 
 
 def compact(store: ReplicaStore, table: str, key: str, version: str) -> None:
-    """Replace the replica by its merged state (one row per key), atomically."""
+    """Publish the current state as a version of the store's ``table``, which readers of the store see."""
     store.replace(read_latest_versions(store, table, key, version), table)
 
 
@@ -103,7 +123,7 @@ def collect_arrival_candidates(stream: DataFrame, store: ReplicaStore, checkpoin
             F.col(quoted(e["student"])).isNotNull() & F.col(quoted(e["school"])).isNotNull()
         )
         store.append(_best_candidates(rows, params, cols), CANDIDATES, segment=_segment(batch_id))
-    _run(stream, handle, lambda: compact_candidates(store, params, cols), store, CANDIDATES, checkpoint)
+    _run(stream, handle, lambda: compact_candidates(store, params, cols), checkpoint)
 
 
 def compact_candidates(store: ReplicaStore, params: stu.EnrichmentParams = stu.EnrichmentParams(), cols: stu.StudentColumns = stu.StudentColumns()) -> None:
@@ -150,7 +170,7 @@ def collect_flagged_members(stream: DataFrame, school: DataFrame, store: Replica
             .distinct()
         )
         store.append(hits, FLAGGED, segment=_segment(batch_id))
-    _run(stream, handle, lambda: compact_flags(store), store, FLAGGED, checkpoint)
+    _run(stream, handle, lambda: compact_flags(store), checkpoint)
 
 
 def compact_flags(store: ReplicaStore) -> None:
