@@ -154,3 +154,19 @@ def number_large_groups(df: DataFrame, by: list[str], order: list[Column], row_n
         (F.col("_before") + F.col("_i") - F.col("_first") + 1).alias(row_number),
         F.col(group_rows),
     )
+
+
+def first_rows(df: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows by the first column, then each further one, ascending with NULLs first.
+
+    The first column alone decides where the last of these rows can lie: that value is found first, from
+    this column only, and becomes a filter that reaches the scan. So the other columns are read and
+    compared only for rows up to it, ties included.
+    """
+    order = [F.col(quoted(c)).asc_nulls_first() for c in df.columns]
+    lead = F.col(quoted(df.columns[0]))
+    last = df.select(lead.alias("_v")).orderBy(order[0]).limit(count).agg(F.count(F.lit(1)).alias("n"), F.count("_v").alias("filled"), F.max("_v").alias("v")).first()
+    if last["n"] == count and count > 0:
+        low = lead.isNull()
+        df = df.where(low | (lead <= F.lit(last["v"]).cast(df.schema[0].dataType)) if last["filled"] else low)
+    return df.orderBy(*order).limit(count)

@@ -37,8 +37,10 @@ from tablemirror.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast,
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
 from tablemirror.plans import student as stu
 from tablemirror.plans.replication import Dictionary, Replicator
-from tablemirror.session import new_run_folder, partitions_for
+from tablemirror.plans.versions import version_history
+from tablemirror.session import new_run_folder, partitions_for, shared_root
 from tablemirror.sources.catalog import SOURCE_TABLES, SourceCatalog, read_steering
+from tablemirror.sources.ledger import CheckedFiles
 from tablemirror.sources.store import ReplicaStore
 from tablemirror.streaming import incremental as inc
 from tablemirror.streaming import replicas
@@ -57,7 +59,7 @@ SAMPLE_EXTRACT_LIST = "school,PERSON,student_school,"
 
 
 def _catalog(spark: SparkSession, source_dir: str) -> SourceCatalog:
-    return SourceCatalog(spark, source_dir)
+    return SourceCatalog(spark, source_dir, checked=CheckedFiles(spark, f"{shared_root(spark)}/checked-files"))
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -611,6 +613,15 @@ def nightly_student_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_safe_names(out)
 
 
+def replica_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versions that three loads of one store leave: schemas only, all tables, then the hourly ones."""
+    rep = _replicator(spark, source_dir, "version-history")
+    rep.load_all(limit=0)
+    rep.load_all()
+    rep.load_cadence(_control(spark, source_dir), "hourly")
+    return version_history(rep.store, rep.catalog.names)
+
+
 # -- streams --------------------------------------------------------------------------------------
 
 

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.functions.text import quoted
 from tablemirror.operators.conform import apply_rules
 from tablemirror.operators.control import flagged_table_names
 from tablemirror.operators.frames import small_frame
@@ -32,9 +31,11 @@ from tablemirror.operators.dictionary import (
     resolve_dictionary,
     source_names_frame,
 )
+from tablemirror.operators.lists import first_rows
 from tablemirror.sources.catalog import SourceCatalog, read_steering, source_key
 from tablemirror.sources.store import ReplicaStore
 
+SCHEMA_CHANGES_SCHEMA = "table_name string, source_column string, change string, old_name string, new_name string"
 MANIFEST_SCHEMA = "table_name string, row_count bigint, column_count int"
 
 
@@ -108,16 +109,29 @@ class Replicator:
             for t, rules in self.plans(self.catalog.names).items()
         }
 
+    def schema_changes(self, edited: Dictionary) -> DataFrame:
+        """What loads under an ``edited`` dictionary would change in the replicas' columns.
+
+        One row per source column that is ``added``, ``removed`` or ``renamed``, with its name in the replica before
+        and after. Only the two plans are compared: no replica is read. A dictionary that a load
+        would reject raises its :class:`~tablemirror.operators.dictionary.DictionaryError`.
+        """
+        after = Replicator(self.catalog, edited, self.store, self.parallel_tables).plans(self.catalog.names)
+        rows = []
+        for table, rules in self.plans(self.catalog.names).items():
+            for old, new in zip(rules, after[table]):
+                if old.output != new.output:
+                    change = "added" if not old.kept else "removed" if not new.kept else "renamed"
+                    rows.append((table, old.source, change, old.output, new.output))
+        return small_frame(self.spark, rows, SCHEMA_CHANGES_SCHEMA)
+
     # -- data --------------------------------------------------------------------------
     def conformed(self, name: str, rules: list[ColumnRule] | None = None, limit: int | None = None) -> DataFrame:
         """The conformed copy of a source table (optionally its first ``limit`` rows in
         code-point order of the first column, then each further column, NULLs first)."""
         df = self.catalog.read(name)
         if limit is not None:
-            if limit == 0:
-                df = df.limit(0)
-            else:
-                df = df.orderBy(*[F.col(quoted(c)).asc_nulls_first() for c in df.columns]).limit(limit)
+            df = df.limit(0) if limit == 0 else first_rows(df, limit)
         return apply_rules(df, rules if rules is not None else self.plan(name))
 
     def load(self, names: Iterable[str], limit: int | None = None, run_id: str | None = None) -> DataFrame:

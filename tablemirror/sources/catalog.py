@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablemirror.sources import fs
+from tablemirror.sources.ledger import CheckedFiles
 
 _S, _D, _I, _B, _L, _TS = T.StringType(), T.DateType(), T.IntegerType(), T.BooleanType(), T.LongType(), T.TimestampNTZType()
 
@@ -104,12 +105,16 @@ def source_key(name: str | None) -> str | None:
 
 
 class SourceCatalog:
-    """The extract's tables under one root folder, each read with its declared schema."""
+    """The extract's tables under one root folder, each read with its declared schema.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
+    With ``checked``, part files that an earlier read has checked are not opened again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None, checked: CheckedFiles | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(SOURCE_TABLES if schemas is None else schemas)
+        self.checked = checked
         self._frames: dict[str, DataFrame] = {}
 
     @property
@@ -149,13 +154,18 @@ class SourceCatalog:
         folder = self.path(name)
         if not fs.is_dir(self.spark, folder):
             return
-        files = [f for f in fs.list_files(self.spark, folder) if not f.startswith(("_", "."))]
+        if self.checked is None:
+            files = {f: "" for f in fs.list_files(self.spark, folder) if not f.startswith(("_", "."))}
+        else:
+            files = self.checked.unchecked(folder, self.schemas[name])
 
         def check(file: str) -> None:
             check_schema(name, self.spark.read.parquet(fs.glob_escape(f"{folder}/{file}")).schema, self.schemas[name])
 
         with ThreadPoolExecutor(max_workers=FOOTER_READS) as pool:
             list(pool.map(check, files))
+        if self.checked is not None:
+            self.checked.add(folder, self.schemas[name], files)
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns, in declared order; the file schema is

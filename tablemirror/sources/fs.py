@@ -42,6 +42,14 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Name -> size and modification time of every file in a folder, in one listing."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    return {st.getPath().getName(): f"{st.getLen()}@{st.getModificationTime()}" for st in fs.listStatus(hpath) if st.isFile()}
+
+
 def glob_escape(path: str) -> str:
     """``path`` with Hadoop glob characters escaped, for use as the fixed part of a pattern."""
     return "".join("\\" + ch if ch in "\\{}[]*?" else ch for ch in path)
@@ -63,6 +71,12 @@ def glob_parents(spark: SparkSession, pattern: str, levels: int = 1) -> list[str
     return sorted(names)
 
 
+def glob_times(spark: SparkSession, pattern: str) -> list[float]:
+    """Modification times, in seconds since 1970, of the files that match ``pattern``."""
+    fs, hpath = _fs(spark, pattern)
+    return [st.getModificationTime() / 1000 for st in fs.globStatus(hpath) or []]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 text file."""
     fs, hpath = _fs(spark, path)

@@ -53,6 +53,11 @@ class ReplicaStore:
         pattern = f"{fs.glob_escape(self.table_path(name))}/v*/s*/{_SUCCESS}"
         return fs.glob_parents(self.spark, pattern, levels=2)
 
+    def committed_at(self, name: str, version: str) -> float:
+        """Seconds since 1970 at which the version became visible: when its first segment committed."""
+        pattern = f"{fs.glob_escape(f'{self.table_path(name)}/{version}')}/s*/{_SUCCESS}"
+        return min(fs.glob_times(self.spark, pattern))
+
     def current_version(self, name: str) -> str | None:
         """Path of the newest version with a committed segment, or None."""
         versions = self.versions(name)

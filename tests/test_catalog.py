@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from tablemirror.sources.catalog import SchemaMismatch, SourceCatalog
+from tablemirror.sources.ledger import CheckedFiles
 
 SCHEMA = T.StructType([T.StructField("A_OID", T.StringType()), T.StructField("n", T.IntegerType())])
 
@@ -61,3 +62,29 @@ def test_names_resolve_ignoring_case_and_trailing_spaces(spark, scratch):
     with pytest.raises(KeyError):
         cat.require(["student", "course"])
     assert cat.require(["School", "school ", "PERSON"]) == ["school", "person"]
+
+
+def test_checked_files_are_not_opened_again(spark, scratch, monkeypatch):
+    opened = []
+    known = CheckedFiles(spark, f"{scratch}/ledger")
+    unchecked = known.unchecked
+    monkeypatch.setattr(known, "unchecked", lambda *a: opened.append(unchecked(*a)) or opened[-1])
+
+    def scan(stream=False):
+        cat = SourceCatalog(spark, scratch, {"t": SCHEMA}, known)
+        (cat.read_stream if stream else cat.read)("t")
+        return len(opened[-1])
+
+    good = spark.createDataFrame([("a", 1), ("b", 2)], "A_OID string, n int").repartition(2)
+    good.write.parquet(f"{scratch}/t")
+    assert [scan(), scan(), scan(stream=True)] == [2, 0, 0]
+    good.coalesce(1).write.mode("append").parquet(f"{scratch}/t")
+    assert [scan(stream=True), scan()] == [1, 0]
+    # a file rewritten with another schema is checked again, and fails each time
+    file = next(Path(scratch, "t").glob("part-*.parquet"))
+    good.selectExpr("A_OID", "n AS other").coalesce(1).write.parquet(f"{scratch}/changed")
+    shutil.copy(next(Path(scratch, "changed").glob("part-*.parquet")), file)
+    Path(file.parent, f".{file.name}.crc").unlink()
+    for _ in range(2):
+        with pytest.raises(SchemaMismatch):
+            scan()

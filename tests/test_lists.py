@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablemirror.operators.lists import number_rows, ordered_concat
+from tablemirror.operators.lists import first_rows, number_rows, ordered_concat
 
 
 @pytest.mark.parametrize("window_rows", [10_000, 200, 1])   # all groups in one window; large ones apart; all apart
@@ -70,3 +70,17 @@ def test_number_rows_takes_one_window_for_ordinary_groups(spark):
     df = spark.range(3000).select((F.col("id") % 50).alias("g"), "id")
     plan = number_rows(df, ["g"], [F.col("id").asc()])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 6, 9, 40, 100])
+def test_first_rows_with_ties_and_nulls(spark, count):
+    rows = [("b", 2, "x"), ("b", None, "y"), ("b", 1, "z"), ("b", 1, None), ("B", 5, "x"), (None, 4, "x"), (None, None, "x"), ("", 0, "x"), ("é", 0, "x")] * 4
+    found = first_rows(spark.createDataFrame(rows, "a string, n int, c string"), count).collect()
+    order = sorted(rows, key=lambda r: [(v is not None, (v.encode() if isinstance(v, str) else v) if v is not None else 0) for v in r])
+    assert sorted(map(str, order[:count])) == sorted(str(tuple(r)) for r in found)
+
+
+def test_first_rows_filter_reaches_the_scan(spark, scratch):
+    spark.range(1000).selectExpr("lpad(id, 5, '0') AS a", "id AS wide").write.parquet(f"{scratch}/t")
+    plan = first_rows(spark.read.parquet(f"{scratch}/t"), 10)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(a,00009)" in plan
