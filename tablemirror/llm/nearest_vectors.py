@@ -12,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablemirror.llm.hard_negatives import ResidueProducts
 from tablemirror.llm.vectors import compare_blocks, matrix, usable
 
 #: Width of a cell in each dimension.
 CELL = 4
-#: Scores are exact for components below this; vectors with larger ones take no part.
-LARGEST = 1 << 23
+#: Doubles hold sums below this exactly; blocks that may exceed it are scored in residues.
+EXACT = 1 << 53
+#: Queries scored in residues at once.
+QUERIES_AT_ONCE = 64
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -58,24 +61,37 @@ def best_of_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids
     return tuple(np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64) for x in (rows, columns, scores))
 
 
+def best_of_large(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`best_of_block` for components of any size. A score that needs over 64 bits is an error."""
+    products, found = ResidueProducts(queries, vectors), []
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        for i, scores in enumerate(products.scores(queries[start : start + QUERIES_AT_ONCE]), start):
+            order = np.lexsort((ids, -scores))
+            best = order[ids[order] != own[i]][:k]
+            found.append(np.stack([np.full(len(best), i), best, scores[best]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
     """For each query its ``k`` highest integer inner products with other vectors.
 
     Both frames hold ``vec_id`` and ``embedding``; components count as floor(scale * x). Returns
-    query_id, rank from 1, vec_id and score; ties go to the smaller vec_id. Vectors that are null,
-    hold null or non-finite components or are out of range take no part, and vectors are compared with those of their own length only.
+    query_id, rank from 1, vec_id and score; ties go to the smaller vec_id. Vectors that are null
+    or hold null or non-finite components take no part, and vectors are compared with those of their own length only.
     """
 
     def rounded(df: DataFrame) -> DataFrame:
-        whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-        kept = df.where(usable("embedding")).select(F.col("vec_id").alias("id"), F.size("embedding").alias("length"), whole.alias("vector"))
-        return kept.where(F.forall("vector", lambda x: F.abs(x) < LARGEST))
+        scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+        return df.where(usable("embedding")).select(F.col("vec_id").alias("id"), F.size("embedding").alias("length"), scaled.alias("vector"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         if not (len(left) and len(right)):
             return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
         own, ids = left["id"].to_numpy(), right["id"].to_numpy()
-        i, j, score = best_of_block(matrix(left, "vector"), own, matrix(right, "vector"), ids, k)
+        queries, others = np.floor(matrix(left, "vector")), np.floor(matrix(right, "vector"))
+        # bounds add up to a cell's width to each component
+        peak = (np.abs(queries).max() + CELL) * (np.abs(others).max() + CELL) * queries.shape[1]
+        i, j, score = (best_of_block if peak < EXACT else best_of_large)(queries, own, others, ids, k)
         return pa.table({"query_id": own[i], "vec_id": ids[j], "score": score})
 
     found = compare_blocks(rounded(queries), rounded(vectors), ["length"], compare, RESULT)

@@ -29,6 +29,17 @@ def test_nearest_vectors(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_nearest_vectors_with_large_components(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(np.float32(x)) for x in rng.normal(size=6) * (10.0 ** (i % 7))], 1) for i in range(60)] + [(99, [40_000.0] + [0.0] * 5, 1)]
+    whole = {i: [math.floor(256 * x) for x in v] for i, v, _ in rows}
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_vectors.nearest_vectors(df, df).collect()}
+    for q in whole:
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
+        assert [found[q, n] for n in range(1, 6)] == [(i, -s) for s, i in scores]
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "CELL_ROWS", 30)
     rows = vectors()
