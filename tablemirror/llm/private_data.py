@@ -21,7 +21,7 @@ END = r"(?![\p{L}\p{N}])"
 GAP = r"[^\p{L}\p{N}\n]{0,5}"
 #: Types in order of precedence, each with its pattern.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}][\p{L}\p{N}.-]*\.\p{L}{2,}",
     "secret": EDGE + r"(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}" + END,
     "card": EDGE + rf"[0-9]{{4}}(?:[ -]?[0-9]{{4}}){{3}}" + END,
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\p{L}\p{N}]|\.[0-9])",
