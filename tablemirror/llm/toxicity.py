@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.text import quoted
@@ -54,8 +54,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = known.groupBy("toxic").agg(F.count("*").alias("class_rows"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows_per_class).drop("_n").join(F.broadcast(sizes), "toxic")
+    first = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
+    chosen = first[0].unionByName(first[1]).join(F.broadcast(sizes), "toxic")
     # two classes of bounded size
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
 
@@ -111,12 +111,12 @@ class Lexicon:
         return {i: 100 * n / words for i, n in found.items() if words}
 
 
-def merged_voters(votes: np.ndarray, given: np.ndarray) -> np.ndarray:
+def merged_voters(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """One voter per group of voters that fire together among texts of one label: any of them firing.
 
     So the many forms of one word, or a word and its beginnings, count as one piece of evidence.
     """
-    rest = votes - np.stack([votes[given == c].mean(axis=0) for c in (0, 1)])[given]
+    rest = votes - np.stack([votes[labels == c].mean(axis=0) if (labels == c).any() else votes[0] for c in (0, 1)])[labels]
     spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
     together = np.abs(rest.T @ rest / spread[:, None] / spread) >= CORRELATED
     np.fill_diagonal(together, True)
@@ -133,15 +133,17 @@ def posterior_labels(votes: np.ndarray, given: np.ndarray, rounds: int = 30) ->
     The ``given`` labels (0 or 1) are one more voter, with errors of its own, and count as half of what
     is known about the classes when the voters' rates are estimated, so that the classes keep their meaning.
     """
-    votes = np.column_stack([merged_voters(votes.astype(float), given), given]).astype(float)
     belief = given.astype(float)
-    for _ in range(rounds):
-        known = (given + belief) / 2
-        toxic = (votes.T @ known + 0.5) / (known.sum() + 1)
-        clean = (votes.T @ (1 - known) + 0.5) / ((1 - known).sum() + 1)
-        prior = known.mean() / (1 - known.mean())
-        evidence = votes @ np.log(toxic / clean) + (1 - votes) @ np.log((1 - toxic) / (1 - clean))
-        belief = 1 / (1 + np.exp(-np.clip(np.log(prior) + evidence, -30, 30)))
+    # wrong labels make voters look alike, so these are merged again once the labels are corrected
+    for labels in (lambda: given, lambda: (belief > 0.5).astype(int)):
+        voters = np.column_stack([merged_voters(votes.astype(float), labels()), given]).astype(float)
+        for _ in range(rounds):
+            known = (given + belief) / 2
+            toxic = (voters.T @ known + 0.5) / (known.sum() + 1)
+            clean = (voters.T @ (1 - known) + 0.5) / ((1 - known).sum() + 1)
+            prior = known.mean() / (1 - known.mean())
+            evidence = voters @ np.log(toxic / clean) + (1 - voters) @ np.log((1 - toxic) / (1 - clean))
+            belief = 1 / (1 + np.exp(-np.clip(np.log(prior) + evidence, -30, 30)))
     return belief
 
 

@@ -65,4 +65,4 @@ def test_label_model_corrects_wrong_labels():
     given = np.where(rng.random(2000) < 0.1, ~truth, truth).astype(int)
     found = toxicity.posterior_labels(votes, given) > 0.5
     assert (found != truth).sum() < (given != truth).sum() / 5
-    assert toxicity.merged_voters(votes.astype(float), given).shape[1] == 8
+    assert toxicity.merged_voters(votes.astype(float), truth.astype(int)).shape[1] == 8
