@@ -271,3 +271,10 @@ def test_sketches_never_rule_out_similar_sets():
         different = sum(bin(int(x) & (1 << 64) - 1).count("1") for x in similar_documents.sketch_of(a) ^ similar_documents.sketch_of(b))
         assert different <= len(np.setxor1d(a, b))
     assert not similar_documents.sketch_of(np.zeros(0, np.uint64)).any()
+
+
+def test_very_long_mail_hosts(spark):
+    # made up for the test: a host of half a million dots, with and without a top-level domain
+    texts = ["write to ann@" + "a." * 500_000 + end for end in ("com", "1")]
+    rows = private_data.replace_private_data(table(spark, texts), "key").orderBy("doc_id").collect()
+    assert "ann@" not in rows[0].text and rows[1].text
