@@ -8,6 +8,8 @@ which spreads a hot group over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,6 +150,26 @@ def dangling_references(child: DataFrame, column: str, target: DataFrame, target
     )
 
 
+def column_usage(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column that holds any filled value: table_name, column_name, filled_rows, distinct_values, all exact.
+
+    Filled means not null and, for text, not empty or spaces only. Rows become (column, value) pairs that each
+    task counts before anything is shuffled; long values travel as their SHA-256 digest.
+    """
+    parts = []
+    for name, df in tables.items():
+        pairs = []
+        for field in df.schema.fields:
+            value = F.col(quoted(field.name)).cast("string")
+            filled = F.trim(value) != "" if field.dataType.typeName() == "string" else value.isNotNull()
+            # texts of 64 bytes or more cannot be mistaken for a digest, since none of them stays as it is
+            pairs.append(F.when(filled, F.struct(F.lit(field.name).alias("column_name"), F.when(F.octet_length(value) < 64, value).otherwise(F.sha2(value, 256)).alias("value"))))
+        found = F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("_p")
+        parts.append(df.select(found).select(F.lit(name).alias("table_name"), "_p.*"))
+    values = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    return values.groupBy("table_name", "column_name").agg(F.sum("_rows").alias("filled_rows"), F.count(F.lit(1)).alias("distinct_values"))
+
+
 def changed_values(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key and column, the values that differ between two snapshots of one table.
 

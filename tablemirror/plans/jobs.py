@@ -32,12 +32,13 @@ from tablemirror.operators.control import (
     source_table_keys,
 )
 from tablemirror.operators.frames import small_frame
+from tablemirror.operators.groups import matching_groups
 from tablemirror.operators.history import distinct_rows, latest_by, latest_version
 from tablemirror.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
 from tablemirror.operators.lists import number_rows, ordered_concat, split_to_rows as split_rows
 from tablemirror.plans import student as stu
 from tablemirror.plans.replication import Dictionary, Replicator
-from tablemirror.plans.versions import version_history
+from tablemirror.plans.versions import last_commit, roll_back, version_history
 from tablemirror.session import new_run_folder, partitions_for, shared_root
 from tablemirror.sources.catalog import SOURCE_TABLES, SourceCatalog, read_steering
 from tablemirror.sources.ledger import CheckedFiles
@@ -206,6 +207,20 @@ def dictionary_name_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return dic.dictionary_name_map(spark, rep.plans(rep.catalog.names))
 
 
+def dictionary_field_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much data each source column holds, against whether the dictionary keeps it."""
+    rep = _replicator(spark, source_dir, "field-usage")
+    tables = {name: rep.catalog.read(name) for name in rep.catalog.names}
+    kept = [(name, rule.source, rule.kept) for name, rules in rep.plans(tables).items() for rule in rules]
+    columns = small_frame(spark, kept, "table_name string, column_name string, kept boolean")
+    # both have a row per table or column at most, whatever the tables hold
+    rows, usage = F.broadcast(source_scan(spark, source_dir).drop("column_count")), F.broadcast(reports.column_usage(tables))
+    filled, distinct = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("filled_rows", "distinct_values"))
+    out = columns.join(rows, "table_name").join(usage, ["table_name", "column_name"], "left")
+    finding = F.when(F.col("kept") & (F.col("filled_rows") == 0), "kept but empty").when(~F.col("kept") & (F.col("filled_rows") > 0), "dropped but filled")
+    return out.select("table_name", "column_name", "kept", "row_count", filled, distinct).withColumn("finding", finding)
+
+
 def dictionary_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dictionary problems that would break or silently change a load."""
     cat = _catalog(spark, source_dir)
@@ -406,6 +421,16 @@ def duplicate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.ci_counts(_read(spark, source_dir, "person"), "PSN_EMAIL_01", "email", "persons", min_rows=2, skip_nulls=True)
 
 
+def duplicate_person_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person records that probably describe one individual, with the students that use each."""
+    cat = _catalog(spark, source_dir)
+    groups = matching_groups(cat.read("person"), "PSN_OID", ["PSN_NAME_LAST", "PSN_NAME_FIRST"], ["PSN_DOB", "PSN_EMAIL_01", "PSN_PHONE_01"])
+    students = cat.read("student").groupBy(F.col("STD_PSN_OID").alias("PSN_OID")).agg(F.count(F.lit(1)).alias("students"))
+    return groups.join(students, "PSN_OID", "left").select(
+        "PSN_OID", F.col("group_key").alias("group_oid"), "group_rows", F.coalesce("students", F.lit(0)).cast("long").alias("student_rows")
+    )
+
+
 def duplicate_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids the enrichment joins on that occur more than once."""
     student, person, school, _, _ = _inputs(spark, source_dir)
@@ -622,6 +647,16 @@ def replica_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return version_history(rep.store, rep.catalog.names)
 
 
+def replica_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take back a load made by mistake: after a full and an hourly load, one of schemas only empties every replica."""
+    rep = _replicator(spark, source_dir, "rollback")
+    rep.load_all()
+    rep.load_cadence(_control(spark, source_dir), "hourly")
+    good = last_commit(rep.store, rep.catalog.names)
+    rep.load_all(limit=0)
+    return roll_back(rep.store, rep.catalog.names, good)
+
+
 # -- streams --------------------------------------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from tablemirror.sources.catalog import SourceCatalog, read_steering, source_key
 from tablemirror.sources.store import ReplicaStore
 
 SCHEMA_CHANGES_SCHEMA = "table_name string, source_column string, change string, old_name string, new_name string"
+GUARDED_SCHEMA = "table_name string, rows_before bigint, rows_extracted bigint, outcome string, rows_after bigint"
 MANIFEST_SCHEMA = "table_name string, row_count bigint, column_count int"
 
 
@@ -172,6 +174,27 @@ class Replicator:
             out = out.unionByName(p)
         return out
 
+    def _row_counts(self, frames: dict[str, DataFrame]) -> dict[str, int]:
+        """Rows per table, from Parquet footers where the frame is a plain scan; one Spark job."""
+        counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n") for t, df in frames.items()]
+        return {r.t: r.n for r in reduce(DataFrame.unionByName, counts).collect()} if counts else {}
+
+    def load_guarded(self, names: Iterable[str], max_loss: float = 20) -> DataFrame:
+        """Load ``names``, but hold back each table whose extract lost more than ``max_loss`` percent of its replica's rows.
+
+        A held table keeps its replica as it is; the others load. A missing or empty replica always loads. Returns per
+        table: rows_before, rows_extracted, outcome ('loaded' or 'held') and rows_after, read back from the replica.
+        """
+        tables = self.catalog.require(names)
+        self.plans(tables)      # a faulty dictionary fails here, before anything is counted or written
+        before = self._row_counts({t: self.store.read(t) for t in tables if self.store.exists(t)})
+        extracted = self._row_counts({t: self.catalog.read(t) for t in tables})
+        held = {t for t, rows in before.items() if 100 * (rows - extracted[t]) > max_loss * rows}
+        self.load([t for t in tables if t not in held])
+        after = self._row_counts({t: self.store.read(t) for t in tables})
+        rows = [(t, before.get(t, 0), extracted[t], "held" if t in held else "loaded", after[t]) for t in tables]
+        return small_frame(self.spark, rows, GUARDED_SCHEMA)
+
     # -- run kinds ---------------------------------------------------------------------
     def load_all(self, limit: int | None = None, run_id: str | None = None) -> DataFrame:
         return self.load(self.catalog.names, limit=limit, run_id=run_id)

@@ -37,6 +37,12 @@ def version_history(store: ReplicaStore, tables: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def last_commit(store: ReplicaStore, tables: list[str]) -> dt.datetime:
+    """The moment by which all present versions were committed, on the storage's own clock."""
+    newest = max(_commit_times(store, name)[-1][1] for name in tables)
+    return dt.datetime.fromtimestamp(newest, dt.timezone.utc) + dt.timedelta(milliseconds=1)
+
+
 def restore(store: ReplicaStore, tables: list[str], moment: dt.datetime) -> dict[str, int]:
     """Give every table back what it held at ``moment``, as a new current version.
 
@@ -55,3 +61,17 @@ def restore(store: ReplicaStore, tables: list[str], moment: dt.datetime) -> dict
         if i + 1 < len(commits):
             store.replace(store.read(name, commits[i][0]), name)
     return {name: i + 1 for name, (i, _) in chosen.items()}
+
+
+def roll_back(store: ReplicaStore, tables: list[str], moment: dt.datetime) -> DataFrame:
+    """:func:`restore`, reported from the replicas as readers now get them: table_name, restored_version,
+    current_version, row_count, column_count."""
+    restored = restore(store, tables, moment)
+    parts = []
+    for name, number in restored.items():
+        df = store.read(name)
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(number).alias("restored_version"), F.lit(len(store.versions(name))).alias("current_version"),
+            "row_count", F.lit(len(df.columns)).alias("column_count"),
+        ))
+    return reduce(DataFrame.unionByName, parts)

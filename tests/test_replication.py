@@ -101,3 +101,25 @@ def test_unknown_cadence_and_empty_list(spark, scratch, rep):
         rep.load_cadence(read_steering(spark, SF, "replication_control"), "weekly")
     assert rep.load_list(",,").count() == 0
     assert written(spark, scratch) == []
+
+
+def test_guarded_load_holds_back_shrunken_tables(spark, scratch):
+    class Extract(SourceCatalog):
+        lost: dict[str, int] = {}
+
+        def read(self, name):
+            df = super().read(name)
+            return df.limit(df.count() - self.lost[name]) if name in self.lost else df
+
+    cat, store = Extract(spark, data("sf0.001")), ReplicaStore(spark, scratch)
+    rep = Replicator(cat, Dictionary.read(spark, data("sf0.001")), store)
+    rows = {t: cat.read(t).count() for t in cat.names}
+    assert {tuple(r) for r in rep.load_guarded(["school", "person"]).collect()} == {(t, 0, rows[t], "loaded", rows[t]) for t in ("school", "person")}
+    before = store.current_version("school")
+    cat.lost = {"school": 33, "person": rows["person"] // 5, "student": 5}        # a fifth of 160 schools is 32
+    found = {r.table_name: tuple(r)[1:] for r in rep.load_guarded(["person", "school", "student"]).collect()}
+    left = rows["person"] - rows["person"] // 5
+    assert found == {
+        "school": (160, 127, "held", 160), "person": (rows["person"], left, "loaded", left), "student": (0, rows["student"] - 5, "loaded", rows["student"] - 5)
+    }
+    assert store.current_version("school") == before

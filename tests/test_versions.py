@@ -5,9 +5,13 @@ import time
 
 import pytest
 
+from tablemirror.plans import jobs
 from tablemirror.plans.versions import restore, version_history
+from tablemirror.sources.catalog import SourceCatalog
 from tablemirror.sources.store import ReplicaStore
 
+from .conftest import data
+
 
 def test_history_and_restore(spark, scratch):
     store = ReplicaStore(spark, scratch)
@@ -38,3 +42,10 @@ def test_restore_fails_before_any_change(spark, scratch):
     with pytest.raises(LookupError, match="b has no version"):
         restore(store, ["a", "b"], moment)
     assert len(store.versions("a")) == 2
+
+
+def test_rollback_takes_back_the_last_good_load(spark):
+    cat = SourceCatalog(spark, data("sf0.001"))
+    hourly = {r.table_name for r in jobs.hourly_replication(spark, data("sf0.001")).collect()}
+    found = {r.table_name: (r.restored_version, r.current_version, r.row_count) for r in jobs.replica_rollback(spark, data("sf0.001")).collect()}
+    assert hourly and found == {t: (2 if t in hourly else 1, 4 if t in hourly else 3, cat.read(t).count()) for t in cat.names}
