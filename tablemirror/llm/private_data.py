@@ -3,7 +3,9 @@
 E-mail addresses, phone numbers, payment cards, network addresses, secret keys and titled names
 are found by pattern. Each distinct entity gets a replacement of the same type and format, drawn
 from a keyed hash: with the same key it is the same everywhere (however the entity is written),
-without the key it tells nothing. A dictionary of all entities is checked so that no two get the
+without the key it tells nothing. Surnames and numbers without their prefixes are replaced by themselves, so
+"Mr. John Smith" and "Mr. Smith" stay one family, and a phone number is the same with and without
+its country code. A dictionary of all entities is checked so that no two get the
 same surrogate and none gets the name of a real one.
 """
 
@@ -25,11 +27,18 @@ PATTERNS = {
     "secret": EDGE + r"(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}" + END,
     "card": EDGE + rf"[0-9]{{4}}(?:[ -]?[0-9]{{4}}){{3}}" + END,
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\p{L}\p{N}]|\.[0-9])",
-    "phone": rf"(?:(?<![\p{{L}}\p{{N}}+])\+[0-9]{{1,3}}{GAP}|{EDGE})[0-9]{{3}}{GAP}(?<![0-9])[0-9]{{3}}[^\p{{L}}\p{{N}}\n]{{1,5}}[0-9]{{4}}" + END,
+    "phone": "|".join([rf"(?:(?<![\p{{L}}\p{{N}}+])\+[0-9]{{1,3}}{GAP}|{EDGE})[0-9]{{3}}{GAP}(?<![0-9])[0-9]{{3}}[^\p{{L}}\p{{N}}\n]{{1,5}}[0-9]{{4}}" + END,
+        # international; then as written in France and Germany
+        r"(?<![\p{L}\p{N}+])\+[1-9](?:[ ()./-]{0,3}[0-9]){8,14}" + END,
+        EDGE + r"0[1-9](?:[ .-][0-9]{2}){4}" + END,
+        EDGE + r"0[1-9][0-9]{1,3}(?: ?[/-] ?| )[0-9]{5,8}" + END,
+    ]),
     "man": EDGE + r"(?:Mr\.?|Sir|Herrn?|Monsieur|Sr\.|Señor|Г-н) \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
     "woman": EDGE + r"(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Sra\.|Señora|Г-жа) \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
 ANY = "|".join(PATTERNS.values())
+#: Country codes of phone numbers: those of one and of two digits; all others have three.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 #: What every entity holds; quick to look for, so most texts need no closer search.
 HINT = "[0-9@MSHFГ](?:(?<=[0-9@])|r[s. ]|s[. ]|iss |me |adame |onsieur |ir |err|ra|eñor|-)"
 #: First names by title's gender and script.
@@ -39,6 +48,8 @@ FIRST_NAMES = {
     ("man", "cyrillic"): ["Антон", "Борис", "Виктор", "Иван", "Кирилл", "Павел"],
     ("woman", "cyrillic"): ["Анна", "Вера", "Ирина", "Мария", "Нина", "Ольга"],
 }
+#: What a titled name can be: a surname alone, or a man or woman with a first name.
+NAMED = ["surname", "man", "woman"]
 SYLLABLES = {
     "latin": ["bar", "cor", "dal", "fen", "gal", "hol", "kas", "lan", "mer", "nor", "pel", "ros", "sal", "tor", "ven", "wil"],
     "cyrillic": ["бар", "вол", "гор", "дал", "зор", "кас", "лан", "мер", "нов", "пол", "рос", "сол", "тор", "хол", "чер", "яр"],
@@ -54,12 +65,12 @@ def entity_type(surface: Column) -> Column:
 
 
 def canonical(kind: Column, surface: Column) -> Column:
-    """What different spellings of one entity share: digits of cards and of national phone numbers,
-    letters of addresses and keys without regard to case, a name without its title."""
+    """What different spellings of one entity share: digits of cards, those of phone numbers without
+    country code and leading zeros, letters of addresses and keys without regard to case, a name without its title."""
     digits = F.regexp_replace(surface, "[^0-9]", "")
     return (
         F.when(kind == "card", digits)
-        .when(kind == "phone", F.right(digits, F.lit(10)))
+        .when(kind == "phone", F.regexp_replace(F.regexp_replace(F.regexp_replace(surface, COUNTRY_CODE, ""), "[^0-9]", ""), "^0+", ""))
         .when(kind.isin("man", "woman"), F.lower(F.regexp_replace(surface, r"^\S+ ", "")))
         .otherwise(F.lower(surface))
     )
@@ -85,23 +96,25 @@ def refilled(shape: Column, digest: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, script: Column, attempt: Column, key: str) -> Column:
-    """A replacement in canonical form; another for each ``attempt``."""
+    """A replacement in canonical form; another for each ``attempt``. A man or woman gets another first name only."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, attempt.cast("string")), 256)
     card = F.concat(F.lit("4"), F.substring(refilled(F.lit("0" * 14), digest), 1, 14))
     check = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(card, d)))
     # addresses that no host has, until these run out
     first = F.when(attempt < 4, 240 + number(digest, 0, 15)).otherwise(1 + number(digest, 0, 223))
-    names = [
-        F.when((kind == k) & (script == s), F.concat_ws(" ", F.when(entity.contains(" "), drawn(digest, 0, first_names)), F.initcap(F.concat(*[drawn(digest, i, SYLLABLES[s]) for i in range(1, 7)]))))
-        for (k, s), first_names in FIRST_NAMES.items()
+    # every attempt has one syllable or first name more to draw from, so that there are always enough
+    families = [F.when((kind == "surname") & (script == s), F.array_join(F.slice(F.array(*[drawn(digest, i, values) for i in range(1, 15)]), 1, attempt + 3), "")) for s, values in SYLLABLES.items()]
+    people = [
+        F.when((kind == k) & (script == s), F.concat_ws(" ", F.array_join(F.slice(F.array(*[F.lower(drawn(digest, i, values)) for i in range(1, 15)]), 1, attempt + 1), "-"), F.substring_index(entity, " ", -1)))
+        for (k, s), values in FIRST_NAMES.items()
     ]
     return (
         F.when(kind == "email", F.concat(refilled(F.substring_index(entity, "@", 1), digest), F.lit("@m"), F.substring(digest, 57, 8), F.lit(".example."), drawn(digest, 3, ["com", "net", "org"])))
         .when(kind == "secret", F.substring(F.concat(digest, digest), F.lit(1), F.length(entity)))
         .when(kind == "card", F.concat(card, check[0]))
         .when(kind == "address", F.concat_ws(".", first, number(digest, 1, 256), number(digest, 2, 256), number(digest, 3, 256)))
-        .when(kind == "phone", F.concat(1 + F.lit(1) + number(digest, 8, 8), refilled(F.lit("0" * 9), digest)))
-        .otherwise(F.coalesce(*names))
+        .when(kind == "phone", F.left(F.concat(2 + number(digest, 8, 8), refilled(F.lit("0" * 14), digest)), F.length(entity)))
+        .otherwise(F.coalesce(*families, *people))
     )
 
 
@@ -119,7 +132,7 @@ def rendered(kind: Column, surface: Column, replacement: Column) -> Column:
 
     new = (
         F.when(kind.isin("card", "phone"), F.aggregate(characters, start, write)["out"])
-        .when(kind.isin("man", "woman"), F.concat(F.substring_index(surface, " ", 1), F.lit(" "), replacement))
+        .when(kind.isin(NAMED), F.concat(F.substring_index(surface, " ", 1), F.lit(" "), F.replace(F.initcap(F.replace(replacement, F.lit("-"), F.lit("- "))), F.lit("- "), F.lit("-"))))
         .otherwise(replacement)
     )
     return F.when((surface == F.upper(surface)) & (surface != F.lower(surface)), F.upper(new)).otherwise(new)
@@ -131,10 +144,13 @@ def surrogate_dictionary(surfaces: DataFrame, key: str) -> DataFrame:
     All entities draw at once. Of those that drew the same replacement the first keeps it; the
     others, and any that drew a real entity, draw again until none is left.
     """
-    surface, kind = F.col("surface"), F.col("kind")
-    forms = stored(surfaces.withColumn("kind", entity_type(surface)).where(kind.isNotNull()).withColumn("entity", canonical(kind, surface)), "entities")
+    surface, kind, entity = F.col("surface"), F.col("kind"), F.col("entity")
+    full, family = kind.isin("man", "woman"), F.substring_index("entity", " ", -1)
+    forms = surfaces.withColumn("kind", entity_type(surface)).where(kind.isNotNull()).withColumn("entity", canonical(kind, surface))
+    forms = stored(forms.withColumn("kind", F.when(full & ~entity.contains(" "), "surname").otherwise(kind)), "entities")
+    families = forms.where(full).select(F.lit("surname").alias("kind"), family.alias("entity"))
     script = F.when(F.col("entity").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    entities = forms.groupBy("kind", "entity").agg(F.lit(0).alias("attempt"))
+    entities = forms.select("kind", "entity").unionByName(families).groupBy("kind", "entity").agg(F.lit(0).alias("attempt"))
     real = entities.select("kind", F.col("entity").alias("surrogate"))
     settled: list[DataFrame] = []
     pending = entities
@@ -148,7 +164,10 @@ def surrogate_dictionary(surfaces: DataFrame, key: str) -> DataFrame:
         if pending.isEmpty():
             break
     chosen = reduce(DataFrame.unionByName, settled).select("kind", "entity", "surrogate")
-    return forms.join(chosen, ["kind", "entity"]).select("surface", rendered(kind, surface, F.col("surrogate")).alias("surrogate"))
+    found = forms.join(chosen, ["kind", "entity"])
+    surnames = chosen.where(kind == "surname").select(entity.alias("__family"), F.col("surrogate").alias("__surname"))
+    people = found.where(full).join(surnames, family == F.col("__family")).withColumn("surrogate", F.concat_ws(" ", F.substring_index("surrogate", " ", 1), "__surname"))
+    return found.where(~full).unionByName(people.select(found.columns)).select("surface", rendered(kind, surface, F.col("surrogate")).alias("surrogate"))
 
 
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:

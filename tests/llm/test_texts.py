@@ -278,3 +278,17 @@ def test_very_long_mail_hosts(spark):
     texts = ["write to ann@" + "a." * 500_000 + end for end in ("com", "1")]
     rows = private_data.replace_private_data(table(spark, texts), "key").orderBy("doc_id").collect()
     assert "ann@" not in rows[0].text and rows[1].text
+
+
+def test_surrogates_keep_families_and_numbers_together(spark):
+    # people and numbers made up for the test
+    texts = ["Mr. John Smith, Mr. Smith, Mrs. Ann Smith, Mr. Paul Smith, Mr. John Miller", "+33 1 23 45 67 89, 01 23 45 67 89, 01.23.45.67.80",
+             "+49 (0)30 1234567, 030/1234567, +34 612 345 678, 0711 123456", " ".join(f"Mr. A{chr(97 + i)}a Smith" for i in range(26))]
+    new = [r.text for r in private_data.replace_private_data(table(spark, texts), "key").orderBy("doc_id").collect()]
+    john, smith, ann, paul, miller = [n.split()[1:] for n in new[0].split(", ")]
+    assert smith[0] == john[1] == ann[1] == paul[1] != miller[1] and john[0] != paul[0] and "Smith" not in new[0]
+    a, b, c = ([x for x in n if x.isdigit()] for n in new[1].split(", "))
+    assert new[1].startswith("+33 ") and a[2:] == b[1:] != c[1:] and b[0] == "0" and b != list("0123456789")
+    a, b, c, d = (re.sub(r"\D", "", n) for n in new[2].split(", "))
+    assert a == "49" + b and b[0] == "0" and b != "0301234567" and c[:2] == "34" and c != "34612345678" and d != "0711123456"
+    assert len(set(re.findall(r"Mr\. (\S+)", new[3]))) == 26 and set(re.findall(r"Mr\. \S+ (\w+)", new[3])) == {smith[0]}
