@@ -21,18 +21,19 @@ from tablemirror.llm.scratch import stored
 EDGE = r"(?<![\p{L}\p{N}])"
 END = r"(?![\p{L}\p{N}])"
 GAP = r"[^\p{L}\p{N}\n]{0,5}"
-#: Types in order of precedence, each with its pattern.
+#: Types in order of precedence, each with its pattern. Those of numbers first look at one character, which
+#: rules out most places before anything dearer is tried.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}][\p{L}\p{N}.-]*\.\p{L}{2,}",
     "secret": EDGE + r"(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}" + END,
-    "card": EDGE + rf"[0-9]{{4}}(?:[ -]?[0-9]{{4}}){{3}}" + END,
-    "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\p{L}\p{N}]|\.[0-9])",
-    "phone": "|".join([rf"(?:(?<![\p{{L}}\p{{N}}+])\+[0-9]{{1,3}}{GAP}|{EDGE})[0-9]{{3}}{GAP}(?<![0-9])[0-9]{{3}}[^\p{{L}}\p{{N}}\n]{{1,5}}[0-9]{{4}}" + END,
+    "card": "(?=[0-9])" + EDGE + rf"[0-9]{{4}}(?:[ -]?[0-9]{{4}}){{3}}" + END,
+    "address": r"(?=[0-9])(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\p{L}\p{N}]|\.[0-9])",
+    "phone": "(?=[0-9+])(?:" + "|".join([rf"(?:(?<![\p{{L}}\p{{N}}+])\+[0-9]{{1,3}}{GAP}|{EDGE})[0-9]{{3}}{GAP}(?<![0-9])[0-9]{{3}}[^\p{{L}}\p{{N}}\n]{{1,5}}[0-9]{{4}}" + END,
         # international; then as written in France and Germany
         r"(?<![\p{L}\p{N}+])\+[1-9](?:[ ()./-]{0,3}[0-9]){8,14}" + END,
         EDGE + r"0[1-9](?:[ .-][0-9]{2}){4}" + END,
         EDGE + r"0[1-9][0-9]{1,3}(?: ?[/-] ?| )[0-9]{5,8}" + END,
-    ]),
+    ]) + ")",
     "man": EDGE + r"(?:Mr\.?|Sir|Herrn?|Monsieur|Sr\.|Señor|Г-н) \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
     "woman": EDGE + r"(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Sra\.|Señora|Г-жа) \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
