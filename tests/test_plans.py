@@ -72,7 +72,8 @@ def test_hot_group_operators_range_partition(spark):
     df = SourceCatalog(spark, data("sf0.01")).read("student_enrollment").select("ENR_STD_OID", "ENR_OID")
     concat = plan(ordered_concat(df, F.col("ENR_OID"), F.col("ENR_OID"), ["ENR_STD_OID"], partitions=16))
     assert "rangepartitioning" in concat.lower()
-    numbered = number_rows(df, ["ENR_STD_OID"], [F.col("ENR_OID").asc()], partitions=16)
+    numbered = number_rows(df, ["ENR_STD_OID"], [F.col("ENR_OID").asc()], partitions=16, window_rows=5)   # many students have more
     text = plan(numbered)
     assert "ExistingRDD" in text          # the numbered layout is read from its checkpoint
-    assert "Window" in text and "SortMergeJoin" in text
+    # the segments' offsets are joined by broadcast, since they were counted and are few
+    assert "Window" in text and "BroadcastHashJoin" in text and "NestedLoop" not in text and "Cartesian" not in text
