@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from tablemirror.llm import nearest_vectors, similar_vectors
+from tablemirror.llm import vectors as blockwise
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -52,3 +54,16 @@ def test_similar_vectors(spark, monkeypatch):
     expected = {(i, len(links.get(i, ())), component[i], component[i] == i) for i, *_ in rows}
     assert {tuple(r) for r in similar_vectors.similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
     assert similar_vectors.similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_meet_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(blockwise, "SLICE_ROWS", 8)
+    df = spark.range(90).selectExpr("id", "if(id < 30, 1, 2) AS cell")
+
+    def pairs(left, right):
+        a, b = np.meshgrid(left["id"].to_numpy(), right["id"].to_numpy())
+        return pa.table({"a": a.ravel(), "b": b.ravel()})
+
+    met = blockwise.compare_blocks(df.where("id % 3 = 0"), df, ["cell"], pairs, "a long, b long")
+    assert "Exchange" not in met._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, met.collect())) == [(a, b) for a in range(0, 90, 3) for b in range(90) if (a < 30) == (b < 30)]
