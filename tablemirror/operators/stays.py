@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from tablemirror.functions.text import quoted
 
 
-def stays(events: DataFrame, member: str, place: str, day: str, order: list[str], entry: Column) -> DataFrame:
+def stays(events: DataFrame, member: str, place: str, day: str, order: list[str], entry: Column, tasks: int | None = None) -> DataFrame:
     """One row per stay: ``member``, stay_number (from 1 in order of opening), ``place``, start_date and
     end_date (null while open).
 
     ``events`` holds entries and, where ``entry`` is false, withdrawals, none with a null member, place
-    or ``day``. A member's events run by ``day`` and then by ``order``. All steps share one shuffle by member.
+    or ``day``. A member's events run by ``day`` and then by ``order``. All steps share one shuffle by member, to
+    ``tasks`` tasks if given: each sorts its events several times, so its memory follows their number.
     """
     by_time = Window.partitionBy("_member").orderBy("_day", *[f"_o{i}" for i in range(len(order))])
     ordered = events.select(
         F.col(quoted(member)).alias("_member"), F.col(quoted(place)).alias("_place"), F.col(quoted(day)).alias("_day"),
         *[F.col(quoted(o)).alias(f"_o{i}") for i, o in enumerate(order)], entry.alias("_entry"),
     )
+    if tasks:
+        ordered = ordered.repartition(tasks, "_member")
     # every entry starts a section, which holds the events up to the next entry
     sections = (
         ordered.withColumn("_section", F.count(F.when(F.col("_entry"), 1)).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))

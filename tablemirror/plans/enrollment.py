@@ -21,30 +21,38 @@ STUDENT, SCHOOL, DAY, TYPE, RECORDED, ID = "ENR_STD_OID", "ENR_SKL_OID", "ENR_EN
 #: Yearly count days, and the moment until which enrolments recorded for each were reported.
 COUNT_DAYS = [f"{year}-10-31" for year in range(2016, 2027)]
 DEADLINES = [f"{year}-11-30 00:00:00" for year in range(2016, 2027)]
+#: Bytes of the stored enrolment table whose stays one task derives.
+TASK_BYTES = 8 * 2**20
 
 
 def _enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
     return SourceCatalog(spark, source_dir).read("student_enrollment")
 
 
+def stay_tasks(spark: SparkSession, source_dir: str) -> int:
+    """Tasks that derive stays; more for a larger extract, so that none needs more memory."""
+    stored = SourceCatalog(spark, source_dir).size_bytes("student_enrollment")
+    return max(spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
+
+
 def _moves(rows: DataFrame) -> DataFrame:
     """Entries and withdrawals of a known student, school and day."""
     known = F.col(STUDENT).isNotNull() & F.col(SCHOOL).isNotNull() & F.col(DAY).isNotNull()
     return rows.where(known & (ci_equals(TYPE, "E") | ci_equals(TYPE, "W")))
 
 
-def student_stays(enrollments: DataFrame) -> DataFrame:
+def student_stays(enrollments: DataFrame, tasks: int | None = None) -> DataFrame:
     """Stays of every student at a school, from the latest version of each enrolment row."""
     moves = _moves(latest_version(enrollments.select(ID, STUDENT, SCHOOL, DAY, TYPE, RECORDED), ID, RECORDED))
-    return stays(moves, STUDENT, SCHOOL, DAY, [RECORDED, ID], ci_equals(TYPE, "E"))
+    return stays(moves, STUDENT, SCHOOL, DAY, [RECORDED, ID], ci_equals(TYPE, "E"), tasks)
 
 
 def enrollment_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each student entered and left each school."""
-    return student_stays(_enrollments(spark, source_dir))
+    return student_stays(_enrollments(spark, source_dir), stay_tasks(spark, source_dir))
 
 
-def restated_headcounts(enrollments: DataFrame, days: list[str], deadlines: list[str]) -> DataFrame:
+def restated_headcounts(enrollments: DataFrame, days: list[str], deadlines: list[str], tasks: int | None = None) -> DataFrame:
     """Per count day and school, the students counted as known at the day's deadline and as known now.
 
     The headcount known now comes from all stays in one pass. What was known at a deadline can only
@@ -79,7 +87,7 @@ def restated_headcounts(enrollments: DataFrame, days: list[str], deadlines: list
         per_school = rows.where(F.col(school).isNotNull()).groupBy("count_date", F.col(school).alias(SCHOOL)).agg(F.count(F.lit(1)).alias("_n"))
         return per_school.select("count_date", SCHOOL, *[(F.col("_n") if c == column else F.lit(0).cast("long")).alias(c) for c in ("students_current", "added", "removed")])
 
-    now = places_on(days, student_stays(enrollments), [SCHOOL])
+    now = places_on(days, student_stays(enrollments, tasks), [SCHOOL])
     parts = counted(now, SCHOOL, "students_current").unionByName(counted(moved, "_now", "added")).unionByName(counted(moved, "_then", "removed"))
     total = parts.groupBy("count_date", SCHOOL).agg(*[F.sum(c).alias(c) for c in ("students_current", "added", "removed")])
     return total.select("count_date", SCHOOL, (F.col("students_current") + F.col("removed") - F.col("added")).alias("students_reported"), "students_current", "added", "removed")
@@ -88,26 +96,39 @@ def restated_headcounts(enrollments: DataFrame, days: list[str], deadlines: list
 def headcount_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each school's yearly headcount as known at the reporting deadline and as known now, with the
     students that late and corrected enrolments added or removed."""
-    return restated_headcounts(_enrollments(spark, source_dir), COUNT_DAYS, DEADLINES)
+    return restated_headcounts(_enrollments(spark, source_dir), COUNT_DAYS, DEADLINES, stay_tasks(spark, source_dir))
 
 
 def transfer_flows(stays: DataFrame, days: list[str]) -> DataFrame:
-    """Students per school on one count day and school on the next, null for nowhere.
+    """Students per school on one count day and school on the next, null for nowhere. ``days`` ascend.
 
-    Every student's place on a day counts as an origin for that day and as a destination for the
-    day before; an aggregation per student and day brings the two together without a join.
+    A stay covers count days in a row, so it knows where its student was on the next day, and on the day
+    before, from the neighbouring stays. Only the flows themselves are aggregated, not students by day.
     """
-    placed = places_on(days, stays, [STUDENT, SCHOOL])
-    before = F.create_map(*[F.lit(d).cast("date") for pair in zip(days[1:], days) for d in pair])
-    steps = placed.where(F.col("count_date") < F.lit(days[-1]).cast("date")).select(STUDENT, F.col("count_date").alias("from_date"), F.col(SCHOOL).alias("from_school"))
-    arrived = placed.where(F.col("count_date") > F.lit(days[0]).cast("date")).select(STUDENT, before[F.col("count_date")].alias("from_date"), F.col(SCHOOL).alias("to_school"))
-    pairs = steps.unionByName(arrived, allowMissingColumns=True).groupBy(STUDENT, "from_date").agg(F.max("from_school").alias("from_school"), F.max("to_school").alias("to_school"))
-    return pairs.groupBy("from_date", "from_school", "to_school").agg(F.count(F.lit(1)).alias("students"))
+    listed = F.array(*[F.lit(d).cast("date") for d in days])
+    first = F.size(F.filter(listed, lambda d: d < F.col("start_date")))
+    beyond = F.when(F.col("end_date").isNull(), len(days)).otherwise(F.size(F.filter(listed, lambda d: d < F.col("end_date"))))
+    covering = stays.select(STUDENT, "stay_number", SCHOOL, first.alias("_first"), beyond.alias("_beyond")).where("_first < _beyond")
+    by_stay = Window.partitionBy(STUDENT).orderBy("stay_number")
+    around = covering.select(
+        SCHOOL, "_first", "_beyond", F.lag("_beyond").over(by_stay).alias("_before"),
+        F.when(F.lead("_first").over(by_stay) == F.col("_beyond"), F.lead(SCHOOL).over(by_stay)).alias("_next"),
+    )
+
+    def flow(day: Column, origin: Column, destination: Column) -> Column:
+        return F.struct(day.cast("int").alias("day"), origin.alias("from_school"), destination.alias("to_school"))
+
+    nowhere = F.lit(None).cast("string")
+    onward = F.transform(F.sequence("_first", F.col("_beyond") - 1), lambda k: flow(k, F.col(SCHOOL), F.when(k + 1 < F.col("_beyond"), F.col(SCHOOL)).otherwise(F.col("_next"))))
+    joined = F.when(~F.col("_before").eqNullSafe(F.col("_first")), F.array(flow(F.col("_first") - 1, nowhere, F.col(SCHOOL)))).otherwise(F.array())
+    flows = around.select(F.explode(F.concat(onward, joined)).alias("flow")).where(F.col("flow.day").between(0, len(days) - 2))
+    counted = flows.groupBy("flow.day", "flow.from_school", "flow.to_school").agg(F.count(F.lit(1)).alias("students"))
+    return counted.select(F.element_at(listed, F.col("day") + 1).alias("from_date"), "from_school", "to_school", "students")
 
 
 def school_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many students stayed, moved, joined or left from one yearly count day to the next."""
-    return transfer_flows(student_stays(_enrollments(spark, source_dir)), COUNT_DAYS)
+    return transfer_flows(student_stays(_enrollments(spark, source_dir), stay_tasks(spark, source_dir)), COUNT_DAYS)
 
 
 #: The earlier extract holds rows first recorded before this moment; the source had purged older days by the later one.

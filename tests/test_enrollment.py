@@ -118,6 +118,15 @@ def test_stays_take_one_shuffle_by_student(spark):
     assert plan.count("Exchange hashpartitioning(_member") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_larger_extracts_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(enrollment, "TASK_BYTES", 100)
+    stored = SourceCatalog(spark, data("sf0.001")).size_bytes("student_enrollment")
+    flows = enrollment.school_transfer_flows(spark, data("sf0.001"))
+    plan = flows._jdf.queryExecution().executedPlan().toString()
+    (by_student,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(_member" in line]
+    assert f", {-(-stored // 100)})" in by_student
+
+
 def test_change_feed_turns_one_extract_into_the_next(spark):
     rows = random_rows(3)
     df = spark.createDataFrame([tuple(r[f] for f in FIELDS) for r in rows], STUDENT_ENROLLMENT)
