@@ -219,6 +219,18 @@ def test_repeated_bytes(spark, monkeypatch, crowded):
     assert {tuple(r) for r in repeated_bytes.remove_repeated_bytes(table(spark, texts, extra=True)).drop("kept").collect()} == expected
 
 
+def test_repeated_texts_are_sent_once(spark, monkeypatch):
+    """Copies add no text to what is compared."""
+    tables, write = [], repeated_bytes.stored
+    monkeypatch.setattr(repeated_bytes, "stored", lambda df, label: tables.append(write(df, label)) or tables[-1])
+    rnd = random.Random(6)
+    shared, one, other = ("".join(rnd.choice("abcd fgh") for _ in range(700)) for _ in range(3))
+    rows = repeated_bytes.remove_repeated_bytes(table(spark, [one + shared] * 5 + [other + shared] * 5)).collect()
+    assert [r.n_removed for r in rows] == [1400] * 10
+    sent = [bytes(r.text) for t in tables if "text" in t.columns for r in t.collect()]
+    assert len(sent) == len(set(sent)) > 0
+
+
 def test_similar_paragraphs(spark):
     passage = " ".join(f"word{i}" for i in range(30)) + "."
     texts = [f"Own words. {passage} More.\nEnd", f"Other. {passage.replace('word29', 'x')}\nshort.", None, "", " ".join(f"new{i}" for i in range(12))]
