@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tablemirror.llm import languages, mixing, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, token_files
 from tablemirror.llm.word_ids import WordIds
+from tablemirror.llm.worker_cache import held
 from pyspark.sql import functions as F
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -159,6 +161,26 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     assert len(set(found)) == 20 and "9.9.9.9" in found
 
 
+def test_workers_keep_one_cache():
+    """Words of an operator that ran before do not stay beside those of the next."""
+    first = held(("languages", "key"), lambda: languages.WordRows(languages.Model(["en"], {}, np.zeros((1, 1)), np.ones((1, 1)))))
+    gone = weakref.ref(first)
+    del first
+    encoder = pieces.piece_ids((FOLDER / "piece_bpe_32k.model").read_bytes())
+    assert gone() is None and held(("pieces", hash((FOLDER / "piece_bpe_32k.model").read_bytes())), dict) is encoder
+
+
+def test_a_full_word_cache_keeps_recent_words(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 8)
+    own, searched = pieces.PieceIds((FOLDER / "piece_bpe_32k.model").read_bytes()), []
+    search = own.search_word
+    own.search_word = lambda text: searched.append(text) or search(text)
+    for i in range(20):
+        own.encode(f"often w{i}x")
+        assert len(own) + len(own.older) <= 8
+    assert searched.count("▁often") == 1
+
+
 def brute_components(rows, size, percent):
     sets = {}
     for i, text in rows:
