@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tablemirror.llm import languages, mixing, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, token_files
+from tablemirror.llm import hash_filter, languages, mixing, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, token_files
 from tablemirror.llm.word_ids import WordIds
 from tablemirror.llm.worker_cache import held
 from pyspark.sql import functions as F
@@ -280,6 +280,26 @@ def test_every_similar_pair_of_a_bucket_is_linked(spark, monkeypatch):
     assert {tuple(r) for r in similar_paragraphs.similar_parts(parts, 0.8).collect()} == {(1, 0), (3, 2), (5, 4)}
 
 
+def test_only_parts_that_share_a_band_are_stored(spark, monkeypatch):
+    tables, write = {}, similar_paragraphs.stored
+    monkeypatch.setattr(similar_paragraphs, "stored", lambda df, label: tables.setdefault(label, []).append(write(df, label)) or tables[label][-1])
+    shared = " ".join(f"same{i}" for i in range(30)) + "\n"
+    texts = [" ".join(f"own{i}x{j}" for j in range(30)) + "\n" + (shared if i % 5 == 0 else "") for i in range(20)]
+    rows = similar_paragraphs.remove_similar_paragraphs(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [t.replace(shared, "") if i else t for i, t in enumerate(texts)]
+    assert [sorted(r.doc_id for r in t.collect()) for t in tables["text-parts"]] == [[0, 5, 10, 15], []]
+
+
+def test_hash_filter_holds_all_its_hashes(spark, monkeypatch):
+    monkeypatch.setattr(hash_filter, "TABLE_LOG2", 15)
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 40_000, dtype=np.uint64)
+    held, other = hashes[:20_000], hashes[20_000:]
+    found = hash_filter.HashFilter(spark.createDataFrame([(h,) for h in held.view(np.int64).tolist()], "hash long"))
+    assert found.log2 == 18
+    assert found.may_hold(held).all()
+    assert found.may_hold(other).mean() < 0.05
+
+
 def test_blank_documents_have_no_parts(spark):
     texts = [" ".join(f"new{i}" for i in range(12)), " " * 20, " \t" * 9]
     rows = similar_paragraphs.remove_similar_paragraphs(table(spark, texts).coalesce(1)).orderBy("doc_id").collect()
