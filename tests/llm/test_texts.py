@@ -11,14 +11,15 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tablemirror.llm import hash_filter, languages, mixing, pieces, private_data, repeated_bytes, similar_documents, similar_paragraphs, token_files
+from tablemirror.llm import hash_filter, languages, mixing, pieces, private_data, repeated_bytes, scratch, similar_documents, similar_paragraphs, token_files
 from tablemirror.llm.word_ids import WordIds
-from tablemirror.llm.worker_cache import held
+from tablemirror.llm.worker_cache import held, release
 from pyspark.sql import functions as F
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -170,6 +171,25 @@ def test_workers_keep_one_cache():
     assert gone() is None and held(("pieces", hash((FOLDER / "piece_bpe_32k.model").read_bytes())), dict) is encoder
 
 
+def test_workers_drop_their_cache_on_request():
+    words = held(("languages", "other key"), lambda: languages.WordRows(languages.Model(["en"], {}, np.zeros((1, 1)), np.ones((1, 1)))))
+    gone = weakref.ref(words)
+    del words
+    release()
+    assert gone() is None
+
+
+def test_stored_tables_are_made_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["n"])
+
+    before = spark.conf.get(scratch.BATCH_SETTING)
+    found = scratch.stored(spark.range(0, 9000, 1, 1).mapInArrow(sizes, "n long"), "sizes")
+    assert [r.n for r in found.orderBy("n").collect()] == [1000, 2000, 2000, 2000, 2000]
+    assert spark.conf.get(scratch.BATCH_SETTING) == before
+
+
 def test_a_full_word_cache_keeps_recent_words(monkeypatch):
     monkeypatch.setattr(pieces, "CACHED_WORDS", 8)
     own, searched = pieces.PieceIds((FOLDER / "piece_bpe_32k.model").read_bytes()), []
