@@ -283,6 +283,16 @@ def test_similar_paragraphs(spark):
     assert [r.text for r in rows] == [texts[0], "short.", *texts[2:5], f"{own}short."]
 
 
+@pytest.mark.parametrize("most", [-1, 2])
+def test_texts_are_shuffled_only_if_very_many_lose_parts(spark, monkeypatch, capsys, most):
+    monkeypatch.setattr(similar_paragraphs, "BROADCAST_LOSERS", most)
+    passage = " ".join(f"word{i}" for i in range(30)) + "\n"
+    found = similar_paragraphs.remove_similar_paragraphs(table(spark, [f"{passage}a", f"b\n{passage}", None, f"c\n{passage}"]))
+    assert [(r.text, r.n_removed) for r in found.orderBy("doc_id").collect()] == [(f"{passage}a", 0), ("b\n", 1), (None, 0), ("c\n", 1)]
+    found.explain()
+    assert ("Exchange hashpartitioning(doc_id" in capsys.readouterr().out) == (most < 0)
+
+
 def test_repeated_paragraphs_go_whole(spark):
     """Also those of short sentences only, and near copies with the sentence that was changed."""
     short = "One two three. Four five six. Seven eight nine. Ten."
